@@ -217,3 +217,17 @@ def incremental_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
         spark, run.silver, run.gold, run.marks, CURRENT_AS_OF, run.ingested_at, force=appended > 0
     )
     return spark.read.parquet(run.gold) if written else _empty_gold(spark)
+
+
+def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot state built over stored history, then upserted from one catch-up run."""
+    from viewlake.plans import gold_state
+
+    run = Run(spark, "gold-merge")
+    stage_stored(spark, folder, run)
+    state = f"{run.root}/gold_state"
+    gold_state.apply(spark, state, silver.read_silver(spark, run.silver), None)
+    jobs.update_silver(spark, tables.view_events(spark, folder), run.silver, run.marks, CATCH_UP_NOW, run.ingested_at)
+    new_rows = _appended(spark, run, run.ingested_at)
+    gold_state.apply(spark, state, new_rows, marks.load_mark(spark, run.marks, jobs.SILVER_JOB))
+    return gold_state.snapshot(spark, state, CURRENT_AS_OF)
