@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Listing many small landing files: a few listing tasks, not one per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
