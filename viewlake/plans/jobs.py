@@ -113,9 +113,12 @@ def append_increment(
 ) -> tuple[int, dt.datetime | None]:
     """Append the rows not yet stored; return how many and their greatest time.
 
-    The batch is checkpointed before the append, because it was computed
-    from the table it is appended to.  An empty batch writes nothing.
+    The admitted rows are checkpointed once, so the id check, the summary and
+    the write all read them instead of recomputing the dedup; the batch is
+    checkpointed again before the append, because it was computed from the
+    table it is appended to.  An empty batch writes nothing.
     """
+    rows = rows.checkpoint()
     batch = stamp(unseen(spark, rows, silver_path), ingested_at).checkpoint()
     summary = batch.agg(F.count(F.lit(1)).alias("n"), as_text(F.max("event_time")).alias("m")).first()
     if summary["n"] == 0:
