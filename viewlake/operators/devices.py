@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.keys import canonical_contract, device_key
+from viewlake.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -43,16 +44,11 @@ def shared_device_components(history: DataFrame, max_rounds: int = MAX_ROUNDS) -
     """
     pairs = device_contract_pairs(history).select("device", "contract")
     linking = pairs.groupBy("device").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("device")
-    edges = pairs.join(linking, "device", "left_semi").checkpoint()
-    labels = edges.select("contract").distinct().withColumn("label", F.col("contract")).checkpoint()
+    edges = materialize(pairs.join(linking, "device", "left_semi"))
+    labels = materialize(edges.select("contract").distinct().withColumn("label", F.col("contract")))
     for _ in range(max_rounds):
         device_label = edges.join(labels, "contract").groupBy("device").agg(F.min("label").alias("dlabel"))
-        updated = (
-            edges.join(device_label, "device")
-            .groupBy("contract")
-            .agg(F.min("dlabel").alias("label"))
-            .checkpoint()
-        )
+        updated = materialize(edges.join(device_label, "device").groupBy("contract").agg(F.min("dlabel").alias("label")))
         changed = updated.join(labels.withColumnRenamed("label", "old"), "contract").filter(
             F.col("label") != F.col("old")
         )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.clock import as_text, parse_iso
 from viewlake.operators.profile import score
 from viewlake.schemas import GOLD_COLUMNS
-from viewlake.session import path_exists
+from viewlake.session import materialize, path_exists
 
 KEYS = ["contract", "region"]
 
@@ -79,8 +79,8 @@ def apply(spark: SparkSession, state: str, events: DataFrame, mark: dt.datetime
         new_days = new_days.join(
             old_days, _same_key(new_days, old_days) & (new_days["date_partition"] == old_days["date_partition"]), "left_anti"
         )
-    new_devices = new_devices.checkpoint()
-    new_days = new_days.checkpoint()
+    new_devices = materialize(new_devices)
+    new_days = materialize(new_days)
     added_devices = new_devices.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("add_devices"))
     added_days = new_days.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("add_days"))
     delta = (

@@ -19,6 +19,7 @@ from viewlake import schemas
 from viewlake.functions.clock import as_text, parse_iso, ts
 from viewlake.operators import cleaning, profile
 from viewlake.sources import marks, silver
+from viewlake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -118,8 +119,8 @@ def append_increment(
     checkpointed again before the append, because it was computed from the
     table it is appended to.  An empty batch writes nothing.
     """
-    rows = rows.checkpoint()
-    batch = stamp(unseen(spark, rows, silver_path), ingested_at).checkpoint()
+    rows = materialize(rows)
+    batch = materialize(stamp(unseen(spark, rows, silver_path), ingested_at))
     summary = batch.agg(F.count(F.lit(1)).alias("n"), as_text(F.max("event_time")).alias("m")).first()
     if summary["n"] == 0:
         return 0, None
@@ -166,7 +167,7 @@ def rebuild_partitions(
     known = stored.select("date_partition", "event_id")
     cond = (late["date_partition"] == known["date_partition"]) & late["event_id"].eqNullSafe(known["event_id"])
     fresh = stamp(late.join(known, cond, "left_anti"), ingested_at)
-    merged = stored.unionByName(fresh).checkpoint()
+    merged = materialize(stored.unionByName(fresh))
     silver.replace_partitions(merged, silver_path)
     return dates
 

@@ -68,3 +68,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def materialize(df):
+    """Reliable checkpoint to the shared checkpoint folder, computing ``df`` once.
+
+    A checkpoint alone computes its input twice (once for the action, once
+    for the files); keeping the rows for the duration of the write avoids
+    that.  The result's lineage starts at the checkpoint files, so a lost
+    executor never replays the work before it.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
