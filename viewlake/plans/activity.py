@@ -100,3 +100,63 @@ def heavy_hitter_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_region_watch_time(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sampled_watch_time(inputs.landed(spark, folder))
+
+
+# DuckDB statements of the same results.
+DAILY_WATCH_TIME_SQL = (
+    "WITH"
+    + inputs.DEDUP_SQL
+    + """
+SELECT date_partition, region, count(*) AS events, CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds,
+       count(DISTINCT contract) AS viewers, count(DISTINCT mac) AS devices,
+       CAST(sum(total_duration_sec) AS BIGINT) / 3600 AS watch_hours
+FROM dedup WHERE date_partition IS NOT NULL GROUP BY date_partition, region"""
+)
+DURATION_HISTOGRAM_SQL = (
+    "WITH"
+    + inputs.DEDUP_SQL
+    + """
+SELECT app_name, CAST(600 * floor(total_duration_sec / 600) AS INTEGER) AS bin_start, count(*) AS events,
+       CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds
+FROM dedup GROUP BY app_name, bin_start"""
+)
+HOURLY_VIEWING_PROFILE_SQL = (
+    "WITH"
+    + inputs.DEDUP_SQL
+    + """,
+per AS (
+  SELECT CAST(hour(event_time) AS INTEGER) AS hour, app_name, count(*) AS events,
+         CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds, avg(total_duration_sec) AS avg_duration_sec
+  FROM dedup WHERE event_time IS NOT NULL GROUP BY 1, 2)
+SELECT *, events / sum(events) OVER (PARTITION BY hour) AS share FROM per"""
+)
+DAILY_ACTIVE_CONTRACTS_SQL = (
+    "WITH"
+    + inputs.HISTORY_SQL
+    + """,
+dated AS (SELECT * FROM history WHERE date_partition IS NOT NULL),
+firsts AS (SELECT contract, min(date_partition) AS d FROM dated GROUP BY contract),
+news AS (SELECT d, count(*) AS n FROM firsts GROUP BY d)
+SELECT h.date_partition, count(DISTINCT h.contract) AS active_contracts, count(DISTINCT h.mac) AS active_devices,
+       CAST(coalesce(max(news.n), 0) AS BIGINT) AS new_contracts
+FROM dated h LEFT JOIN news ON news.d = h.date_partition GROUP BY h.date_partition"""
+)
+CUSTOMER_TIMELINE_SQL = (
+    "WITH"
+    + inputs.HISTORY_SQL
+    + """
+SELECT date_partition, count(*) AS events, CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds,
+       count(DISTINCT mac) AS devices, count(DISTINCT region) AS regions,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM history WHERE contract = 'BIZ000417' AND date_partition IS NOT NULL GROUP BY date_partition"""
+)
+DEVICE_USAGE_SQL = (
+    "WITH"
+    + inputs.DEDUP_SQL
+    + """,
+per AS (
+  SELECT contract, mac, count(*) AS events, CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds,
+         count(DISTINCT date_partition) AS active_days, max(event_time) AS last_seen
+  FROM dedup WHERE mac IS NOT NULL GROUP BY contract, mac)
+SELECT *, watch_seconds / sum(watch_seconds) OVER (PARTITION BY contract) AS share_of_contract FROM per"""
+)
