@@ -220,7 +220,6 @@ def viewing_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("total_duration_sec").cast("long")).alias("watch_seconds"),
         F.count_distinct("contract").alias("contracts"),
-        F.max("event_time").alias("last_event"),
     )
     return sessions.select(
         "mac",
@@ -229,7 +228,7 @@ def viewing_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
         "events",
         "watch_seconds",
         "contracts",
-    ).drop("last_event")
+    )
 
 
 def watch_time_percentiles(events: DataFrame) -> DataFrame:
