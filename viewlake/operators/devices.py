@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.keys import canonical_contract, device_key
-from viewlake.session import materialize
-
-MAX_ROUNDS = 100
+from viewlake.operators.components import connected_components
 
 
 def device_contract_pairs(history: DataFrame) -> DataFrame:
@@ -34,28 +32,16 @@ def shared_devices(history: DataFrame) -> DataFrame:
     return per_device.filter(F.col("contract_count") >= 2)
 
 
-def shared_device_components(history: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def shared_device_components(history: DataFrame) -> DataFrame:
     """Connected components of contracts linked by shared devices.
 
-    Minimum-label propagation over the bipartite device-contract graph, kept
-    to devices with two or more contracts.  Each round is two joins and two
-    aggregations; labels are checkpointed to the shared checkpoint folder so
-    lineage stays short however many rounds the graph needs.
+    Each shared device links its contracts to the smallest of them, which
+    joins them all with one edge per contract.  Returns every contract that
+    shares a device, the smallest contract of its component and the
+    component's size.
     """
     pairs = device_contract_pairs(history).select("device", "contract")
-    linking = pairs.groupBy("device").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("device")
-    edges = materialize(pairs.join(linking, "device", "left_semi"))
-    labels = materialize(edges.select("contract").distinct().withColumn("label", F.col("contract")))
-    for _ in range(max_rounds):
-        device_label = edges.join(labels, "contract").groupBy("device").agg(F.min("label").alias("dlabel"))
-        updated = materialize(edges.join(device_label, "device").groupBy("contract").agg(F.min("dlabel").alias("label")))
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "contract").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("contract", F.col("label").alias("component"), "size")
+    first = pairs.groupBy("device").agg(F.min("contract").alias("a"), F.max("contract").alias("z")).filter("a <> z")
+    labels = connected_components(pairs.join(first, "device").select("a", F.col("contract").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("contract"), "component", "size")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,20 +26,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and scratch tables.
 
-    On a cluster this setting points at shared storage and is only read here.
-    When it is unset (a local session) a private folder is created and set, so
-    that ``DataFrame.checkpoint`` and scratch tables have a home.
+    ``spark.checkpoint.dir`` names it on a cluster and is only read here.
+    Where it is unset, scratch data goes under ``spark.sql.warehouse.dir``,
+    which every executor can reach as well.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="viewlake-")
-        sc.setCheckpointDir(root)
-    elif sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -86,3 +82,25 @@ def materialize(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def stored(df, label: str):
+    """Write ``df`` once as Parquet under the scratch root and read it back.
+
+    Cuts the lineage like a checkpoint, but the columns stay compressed and
+    later readers prune and filter them.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df, max_rows: int):
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+
+    Callers pass a stored frame, so the count reads file footers only.  Above
+    the bound the frame comes back unmarked and Spark shuffles the join.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
