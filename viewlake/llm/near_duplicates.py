@@ -200,3 +200,19 @@ def near_duplicate_groups(
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
+
+
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one row left of each near-duplicate group; columns stay as they are.
+
+    The document with the smallest id stays.  Documents without words are all
+    kept.  Of repeated rows and of equal texts under one id (or without any id)
+    one row stays.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, size, percent)
+    counted = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("kept").alias("kept"))
+    odd = stored(counted.filter("NOT kept OR rows > 1"), "dropped")
+    marked = docs.join(small_side(odd.withColumnRenamed("doc_id", "_odd"), BROADCAST_ROWS), F.col(doc_id).eqNullSafe(F.col("_odd")), "left")
+    single = marked.filter("rows IS NULL").select(*docs.columns)
+    repeated = marked.filter("kept AND rows > 1").select(*docs.columns).dropDuplicates([doc_id, text])
+    return single.unionAll(repeated)

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewlake.llm.languages import fit_languages, language
+from viewlake.llm.leaks import benchmark_leaks
 from viewlake.llm.near_duplicates import near_duplicate_groups
+from viewlake.llm.pieces import default_model, encoded
+from viewlake.llm.privacy import KINDS, find_personal_data, span_list
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +19,34 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicate_groups(table(spark, folder, "documents"), size=4, percent=80)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers in each document, counted by kind, and all spans that masking would replace."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    spans = find_personal_data(docs).select("doc_id", "spans")
+    base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return spans.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; every fifth is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that quote benchmark passages, with the passages they quote."""
+    found = benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"), F.col("doc_id"))
+    return found.withColumnRenamed("key", "doc_id")
+
+
+def pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of the encoded and again decoded documents."""
+    docs = table(spark, folder, "documents")
+    tokens = docs.select("doc_id", encoded(F.col("text"), default_model(), ids=False).alias("t"))
+    return tokens.select("doc_id", "t.n_tokens", "t.ids_sha256", "t.decoded_sha256")
