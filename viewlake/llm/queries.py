@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.llm.language_model import score_texts
 from viewlake.llm.languages import fit_languages, language
 from viewlake.llm.leaks import benchmark_leaks
 from viewlake.llm.near_duplicates import near_duplicate_groups
+from viewlake.llm.neighbours import nearest
 from viewlake.llm.pieces import default_model, encoded
 from viewlake.llm.privacy import KINDS, find_personal_data, span_list
+from viewlake.llm.quality import quality_scores
+from viewlake.llm.repeats import remove_repeats
+from viewlake.llm.token_files import default_tokenizer, read_token_file, write_token_file
+from viewlake.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +56,35 @@ def pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     tokens = docs.select("doc_id", encoded(F.col("text"), default_model(), ids=False).alias("t"))
     return tokens.select("doc_id", "t.n_tokens", "t.ids_sha256", "t.decoded_sha256")
+
+
+def token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token file and read its documents back."""
+    path = scratch_path(spark, "token-file")
+    write_token_file(table(spark, folder, "documents"), path, default_tokenizer(), end_id=1)
+    return read_token_file(spark, path)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document; every seventh is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors with the largest inner product for every twentieth vector."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document and whether it is good enough to keep."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", quality_scores(docs).alias("q"))
+    return scored.select("doc_id", "q.weak_label", "q.score", (F.col("q.score") >= 0.3).alias("kept"))
+
+
+def repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    return remove_repeats(table(spark, folder, "documents"), length=100)
