@@ -193,71 +193,75 @@ def top_per_group(totals: DataFrame, group: str, key: str, value: str, k: int) -
 
 def top_viewers_per_region(events: DataFrame, k: int = 10) -> DataFrame:
     """The k contracts with the most watch time in each region, ties ranked alike."""
-    totals = events.groupBy("region", "contract").agg(
+    totals = events.filter(F.col("region").isNotNull()).groupBy("region", "contract").agg(
         F.sum(F.col("total_duration_sec").cast("long")).alias("watch_seconds"), F.count(F.lit(1)).alias("events")
     )
     ranked = top_per_group(totals, "region", "contract", "watch_seconds", k)
-    return ranked.select("region", F.col("rank").cast("int").alias("rank"), "contract", "watch_seconds", "events")
+    return ranked.select("region", "contract", "watch_seconds", "events", F.col("rank").cast("int").alias("rank"))
 
 
 def top_watch_time_contracts(events: DataFrame, k: int = 20) -> DataFrame:
     """The k contracts with the most watched seconds across all regions."""
     totals = events.groupBy("contract").agg(
-        F.sum(F.col("total_duration_sec").cast("long")).alias("watch_seconds"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum(F.col("total_duration_sec").cast("long")).alias("total_duration_sec"),
+        F.count(F.lit(1)).alias("frequency"),
         F.count_distinct("region").alias("regions"),
     )
-    order = [F.col("watch_seconds").desc(), F.col("contract").asc()]
+    order = [F.col("total_duration_sec").desc(), F.col("contract").asc()]
     top = totals.orderBy(*order).limit(k)
     # The window only sees the k rows kept by the limit.
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "contract", "watch_seconds", "events", "regions")
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
+    return top.select(rank, "contract", "total_duration_sec", "frequency", "regions")
 
 
-def viewing_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per device, events joined into sessions separated by ``gap`` of idleness."""
+def viewing_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Events of each box of a contract, joined while no more than ``gap_seconds`` apart."""
     timed = events.filter(F.col("mac").isNotNull() & F.col("event_time").isNotNull())
-    sessions = timed.groupBy("mac", F.session_window("event_time", gap).alias("w")).agg(
+    box = Window.partitionBy("contract", "mac").orderBy("event_time", "event_id")
+    idle = F.col("event_time") > F.lag("event_time").over(box) + F.make_dt_interval(secs=F.lit(gap_seconds))
+    opened = timed.withColumn("opens", F.when(idle, 1).otherwise(0))
+    numbered = opened.withColumn("session_no", (F.sum("opens").over(box) + 1).cast("int"))
+    return numbered.groupBy("contract", "mac", "session_no").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("total_duration_sec").cast("long")).alias("watch_seconds"),
-        F.count_distinct("contract").alias("contracts"),
-    )
-    return sessions.select(
-        "mac",
-        F.col("w.start").alias("session_start"),
-        F.col("w.end").alias("session_end"),
-        "events",
-        "watch_seconds",
-        "contracts",
     )
 
 
 def watch_time_percentiles(events: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile of duration per region and app.
+    """Exact median, 90th percentile and extremes of duration per region and app.
 
     ``percentile`` keeps a count per distinct value, so its state is bounded
     by the number of distinct durations, not by the number of events.
     """
     per = events.groupBy("region", "app_name").agg(
         F.count(F.lit(1)).alias("events"),
+        F.min("total_duration_sec").alias("min_sec"),
         F.percentile(F.col("total_duration_sec"), F.array(F.lit(0.5), F.lit(0.9))).alias("_p"),
+        F.max("total_duration_sec").alias("max_sec"),
     )
-    return per.select("region", "app_name", "events", F.col("_p")[0].alias("median_sec"), F.col("_p")[1].alias("p90_sec"))
+    middle = [F.col("_p")[0].alias("p50_sec"), F.col("_p")[1].alias("p90_sec")]
+    return per.select("region", "app_name", "events", "min_sec", *middle, "max_sec")
+
 
+def weekly_cohort_retention(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Of the contracts first seen in a week, how many are active in each later week.
 
-def weekly_cohort_retention(history: DataFrame) -> DataFrame:
-    """Of the contracts first seen in a week, how many are active in each later week."""
-    weekly = history.filter(F.col("date_partition").isNotNull()).select(
+    Only events dated ``first`` to ``last`` count, so strays dated far ahead or
+    cut-off weeks don't form cohorts.  Weeks start on Monday.
+    """
+    weekly = history.filter(F.col("date_partition").between(F.lit(first), F.lit(last))).select(
         "contract", F.date_trunc("week", F.col("date_partition")).cast("date").alias("week")
     ).distinct()
     cohorts = weekly.groupBy("contract").agg(F.min("week").alias("cohort_week"))
-    active = weekly.join(cohorts, "contract")
-    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
-    per = active.groupBy("cohort_week", offset.alias("week_offset")).agg(F.count(F.lit(1)).alias("active_contracts"))
+    per = weekly.join(cohorts, "contract").groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     return per.join(sizes, "cohort_week").select(
         "cohort_week",
-        "week_offset",
+        "week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"),
+        "active",
         "cohort_size",
-        "active_contracts",
-        (F.col("active_contracts") / F.col("cohort_size")).alias("retention"),
+        (F.col("active") / F.col("cohort_size")).alias("retention"),
     )

@@ -140,8 +140,12 @@ def rejected_events(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _nulls_last(name: str) -> list[Column]:
-    return [F.col(name).isNull(), F.col(name)]
+def _ordered_by(names: list[str]) -> Column:
+    """Struct of the named columns whose comparison sorts by them, NULLs last.
+
+    Struct comparison is field by field, so a leading NULL flag puts NULLs last.
+    """
+    return F.struct(*[p for n in names for p in (F.col(n).isNull().alias(f"no_{n}"), F.col(n).alias(n))])
 
 
 def survivor_order(first: tuple[str, ...] = ("landed_at",)) -> Column:
@@ -149,17 +153,9 @@ def survivor_order(first: tuple[str, ...] = ("landed_at",)) -> Column:
 
     Earliest landing first, then earliest event time, shortest duration, then
     file, contract, device, region and app in code-point order, NULLs last.
-    Struct comparison is field by field, so a leading NULL flag puts NULLs last.
     """
-    parts: list[Column] = []
-    for name in first:
-        parts.extend(_nulls_last(name))
-    parts.extend(_nulls_last("event_time"))
-    parts.extend(_nulls_last("total_duration_sec"))
-    for name in ("bronze_file", "contract", "mac", "region", "app_name"):
-        if name not in first:
-            parts.extend(_nulls_last(name))
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    rest = ("event_time", "total_duration_sec", "bronze_file", "contract", "mac", "region", "app_name")
+    return _ordered_by([*first, *[n for n in rest if n not in first]])
 
 
 def keep_first(rows: DataFrame, key: str, order: Column, columns: list[str]) -> DataFrame:
@@ -167,11 +163,16 @@ def keep_first(rows: DataFrame, key: str, order: Column, columns: list[str]) ->
 
     Expressed as a ``min`` aggregate, so each task collapses its own copies
     before the shuffle and a hot key (such as the NULL id) never gathers in
-    one task.
+    one task.  Columns of the order are taken from it rather than carried
+    twice, and ``key`` stays the grouping column, so a filter on it moves below
+    the aggregate.
     """
-    payload = F.struct(*[F.col(c) for c in columns])
-    best = F.min(F.struct(order.alias("o"), payload.alias("v")))
-    return rows.groupBy(key).agg(best.alias("_best")).select("_best.v.*")
+    ordered = rows.select(order.alias("o")).schema["o"].dataType.names
+    others = [c for c in columns if c != key and c not in ordered]
+    best = F.min(F.struct(order.alias("o"), *[F.col(c) for c in others]))
+    source = {c: F.col(f"_best.o.{c}") if c in ordered else F.col(f"_best.{c}") for c in columns if c != key}
+    source[key] = F.col(key)
+    return rows.groupBy(key).agg(best.alias("_best")).select(*[source[c].alias(c) for c in columns])
 
 
 def dedup_events(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -192,15 +193,16 @@ def with_landing_day(df: DataFrame) -> DataFrame:
 def landed_between(envelopes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Envelopes whose landing-day folder lies from ``first`` to ``last``."""
     day = landing_day(F.col("bronze_file"))
-    return envelopes.filter(day.between(F.lit(first), F.lit(last)))
+    # The same range on the text of relative paths, which the scan can use to skip row groups.
+    path = F.col("bronze_file")
+    within = (path >= f"bronze/{first:%Y%m%d}/") & (path < f"bronze/{last + dt.timedelta(days=1):%Y%m%d}/")
+    elsewhere = (path < "bronze/") | (path >= "bronze0")
+    return envelopes.filter((within | elsewhere) & day.between(F.lit(first), F.lit(last)))
 
 
 def repair_order() -> Column:
     """Kept copy among stored rows of one id: first loaded, then by content."""
-    parts: list[Column] = []
-    for name in ("ingested_at", "contract", "mac", "region", "app_name", "total_duration_sec", "event_time"):
-        parts.extend(_nulls_last(name))
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    return _ordered_by(["ingested_at", "contract", "mac", "region", "app_name", "total_duration_sec", "event_time"])
 
 
 def repair_silver(silver: DataFrame, columns: list[str]) -> DataFrame:

@@ -34,7 +34,7 @@ _AGGREGATES = {
 
 def total_customers(gold: DataFrame) -> DataFrame:
     """Distinct contracts in the snapshot (a contract in two regions counts once)."""
-    return gold.agg(F.count_distinct("contract").alias("total_customers"))
+    return gold.agg(F.count_distinct("contract").alias("customers"))
 
 
 def segment_distribution(gold: DataFrame) -> DataFrame:

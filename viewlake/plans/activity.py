@@ -79,7 +79,8 @@ def watch_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.weekly_cohort_retention(inputs.history(spark, folder, dated_only=True))
+    history = inputs.history(spark, folder, dated_only=True)
+    return activity.weekly_cohort_retention(history, dt.date(2025, 2, 3), dt.date(2025, 3, 30))
 
 
 def shared_device_contracts(spark: SparkSession, folder: str) -> DataFrame:

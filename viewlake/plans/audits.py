@@ -66,25 +66,5 @@ def contract_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_day_read(spark: SparkSession, folder: str) -> DataFrame:
-    """What each landing day of the trailing window holds; missing days show zero."""
-    as_of, days = FEED_LAST_DAY, 7
-    first = as_of - dt.timedelta(days=days - 1)
-    envelopes = tables.view_events(spark, folder)
-    from viewlake.operators.cleaning import landed_between, with_landing_day
-
-    per_day = with_landing_day(landed_between(envelopes, first, as_of)).groupBy("day").agg(
-        F.count_distinct("bronze_file").alias("files"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-    )
-    window = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(as_of))).alias("day"))
-    out = window.join(per_day, "day", "left")
-    return out.select(
-        "day",
-        F.col("files").isNotNull().alias("present"),
-        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "first_landed",
-        "last_landed",
-    )
+    """What the landing days of a window at the start of the feed hold."""
+    return quality.landing_days(tables.view_events(spark, folder), as_of=dt.date(2025, 3, 3), days=7)

@@ -91,22 +91,18 @@ def increment(envelopes: DataFrame, point: ResumePoint, now: dt.datetime, latene
 
 
 def unseen(spark: SparkSession, rows: DataFrame, silver_path: str) -> DataFrame:
-    """Rows whose event id is not stored yet (NULL matches a stored NULL).
+    """Rows whose event id is not stored yet, whatever day its stored copy lies in.
 
-    Copies of an event share its event time, hence its day partition, so only
-    the partitions of the batch's dates are scanned for ids.  The batch spans
-    the few days of the catch-up window, so its date list is small.
+    A re-sent id can carry another time, so the ids of the whole table count;
+    only that column is read.  The stored ids are cut down to those of the
+    batch first.  NULL is one id: a single lookup settles it.
     """
-    dates = [r[0] for r in rows.select("date_partition").distinct().collect()]
-    stored = silver.read_silver(spark, silver_path)
-    known = stored.filter(F.col("date_partition").isin(*[d for d in dates if d is not None])).select("event_id")
-    fresh = rows.join(known, rows["event_id"].eqNullSafe(known["event_id"]), "left_anti")
-    if rows.filter(F.col("event_id").isNull()).isEmpty():
+    stored = silver.read_silver(spark, silver_path).select("event_id")
+    known = stored.join(rows.select("event_id"), "event_id", "left_semi").distinct()
+    fresh = rows.join(known, "event_id", "left_anti")
+    if rows.filter(F.col("event_id").isNull()).isEmpty() or stored.filter(F.col("event_id").isNull()).isEmpty():
         return fresh
-    # A NULL id is one id across the whole table, whatever its date.
-    if not stored.filter(F.col("event_id").isNull()).isEmpty():
-        fresh = fresh.filter(F.col("event_id").isNotNull())
-    return fresh
+    return fresh.filter(F.col("event_id").isNotNull())
 
 
 def append_increment(

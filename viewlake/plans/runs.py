@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewlake import schemas
 from viewlake.functions.clock import ts
@@ -129,7 +130,7 @@ def bronze_landing_write(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, "landing")
     root = f"{run.root}/bronze"
     bronze.land_events(inputs.silver(spark, folder), root)
-    back = spark.read.schema(schemas.ENVELOPE.add("day", "string")).json(root)
+    back = spark.read.schema(T.StructType([*schemas.ENVELOPE.fields, T.StructField("day", T.StringType())])).json(root)
     flat = cleaning.typed(back)
     return flat.select(
         F.to_date(F.col("day"), "yyyyMMdd").alias("day"),

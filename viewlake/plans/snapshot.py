@@ -108,7 +108,7 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements of the same results.
 RFM_ALL_HISTORY_SQL = inputs.rfm_sql("silver_history", "2025-03-01")
 _SNAPSHOT_CTE = "WITH snap AS (" + RFM_ALL_HISTORY_SQL + ")\n"
-TOTAL_CUSTOMERS_SQL = _SNAPSHOT_CTE + "SELECT count(DISTINCT contract) AS total_customers FROM snap"
+TOTAL_CUSTOMERS_SQL = _SNAPSHOT_CTE + "SELECT count(DISTINCT contract) AS customers FROM snap"
 SEGMENT_DISTRIBUTION_SQL = _SNAPSHOT_CTE + "SELECT rfm_segment, count(*) AS customers FROM snap GROUP BY rfm_segment"
 DURATION_BY_REGION_SQL = (
     _SNAPSHOT_CTE + "SELECT region, CAST(sum(total_duration_sec) AS BIGINT) AS total_duration_sec FROM snap GROUP BY region"
