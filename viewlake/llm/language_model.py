@@ -123,17 +123,17 @@ class WordTable:
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
         self.tokens, self.distinct = total[0] or 0, total[1]
-        top = counts.filter("ending >= 0").orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-        own = top[:OWN_CLASS]
+        top = counts.filter("ending >= 0").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+        own = top.slice(0, OWN_CLASS)
         shared = counts.filter("ending >= 0").groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
         room = np.ones(ENDINGS)
         for row in shared.collect():
             room[row.ending] += row.n + row.v
-        np.subtract.at(room, own.ending.to_numpy(), own.n.to_numpy() + 1)
+        np.subtract.at(room, own["ending"].to_numpy(), own["n"].to_numpy() + 1)
         self.room = np.log10(room)
-        words = top.word.to_numpy().view(np.uint64)
+        words = top["word"].to_numpy().view(np.uint64)
         order = np.argsort(words)
-        self.words, self.n = words[order], top.n.to_numpy()[order]
+        self.words, self.n = words[order], top["n"].to_numpy()[order]
         self.own = np.where(order < OWN_CLASS, order + 1, 0)
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -174,8 +174,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["triple", "n"])
 
     # At most CLASSES ** 3 rows, whatever the size of the corpus.
-    seen = learn.mapInArrow(triples, "triple bigint, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
-    chances = broadcast((train(seen.triple.to_numpy(), seen.n.to_numpy()) / np.log(10)).astype(np.float32).ravel())
+    seen = learn.mapInArrow(triples, "triple bigint, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
+    chances = broadcast((train(seen["triple"].to_numpy(), seen["n"].to_numpy()) / np.log(10)).astype(np.float32).ravel())
     end_count = (counts.filter("ending < 0").agg(F.sum("n")).first()[0]) or 0
 
     def scored(batches):

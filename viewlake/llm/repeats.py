@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from viewlake.llm.words import mix, slices, text_bytes
 from viewlake.session import small_side, stored
 
-ANCHOR = 24
+ANCHOR = 48
 MAP_BITS = 27
 SHARD_BYTES = 1 << 20
 BROADCAST_ROWS = 1_000_000
