@@ -46,6 +46,20 @@ def test_matches_brute_force(spark):
     assert got == _expected(rows, 4)
 
 
+def test_large_families_lose_no_link(spark):
+    # Made-up form letters: many share most of their words, but only some are close enough to be linked.
+    rng = random.Random(11)
+    form = [f"f{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        words = list(form)
+        at = rng.randrange(0, 110)
+        words[at : at + rng.randrange(8, 26)] = [f"x{i}_{k}" for k in range(12)]
+        rows.append((i, " ".join(words)))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=4)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == _expected(rows, 4)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, bands string, class string"
     rows = [(None, "a b c d e f", "x", None), (4, "a b c d e f", None, "y"), (4, "a b c d e f", None, "y"), (None, None, None, None)]

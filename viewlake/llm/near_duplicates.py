@@ -12,7 +12,9 @@ paired: each meets the bucket's hub (a class that shares many buckets with
 many others, drawn anew per band) and its neighbours in a random order that
 also differs per band.  Buckets of up to four classes are thereby compared
 completely, and larger groups are tied together through about ten bands, each
-with its own hub and order.
+with its own hub and order.  Where a bucket still holds several components
+after that, its classes are compared across them, so no proposed link is lost
+and no pair inside a found group is compared again.
 """
 
 from __future__ import annotations
@@ -110,11 +112,24 @@ def shingle_set(text: Column, size: int) -> Column:
     return run(text)
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct class pairs (a, b) worth comparing; linear in the number of classes."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """The classes in each bucket that several share: ``bucket, class, n_shingles, size``."""
     members = classes.select("class", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    live = stored(members.join(shared, "bucket"), "buckets")
+    return members.join(shared, "bucket")
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair once, as (a, b) with the smaller class first."""
+    return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+
+
+def _similar_size(percent: int) -> Column:
+    return F.least("n_shingles", "other_n") * 100 >= F.greatest("n_shingles", "other_n") * percent
+
+
+def _candidates(live: DataFrame, percent: int) -> DataFrame:
+    """Distinct class pairs (a, b) worth comparing; linear in the number of bucket members."""
     draw = F.xxhash64("class", "bucket")
     central = live.groupBy("class").agg(F.sum(F.log2("size")).alias("meets"))
     weight = F.col("meets") * (1 + F.pmod(draw, F.lit(1000)) / 10000)
@@ -133,17 +148,30 @@ def _candidates(classes: DataFrame) -> DataFrame:
         .select("class", "n_shingles", F.explode("before").alias("o"))
         .selectExpr("class", "n_shingles", "o.class AS other", "o.n_shingles AS other_n")
     )
-    return (
-        star.unionAll(near)
-        .filter("class <> other AND 100 * least(n_shingles, other_n) >= 80 * greatest(n_shingles, other_n)")
-        .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
-        .distinct()
+    return _distinct_pairs(star.unionAll(near).filter(F.col("class") != F.col("other")).filter(_similar_size(percent)))
+
+
+def _across_components(live: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Class pairs that share a bucket but no component, from buckets that were not compared completely.
+
+    A bucket's largest component isn't paired with itself: only the classes
+    outside it look for partners.
+    """
+    large = live.filter(F.col("size") > NEIGHBOURS + 1)
+    placed = large.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
+        "bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")
     )
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
+    main = parts.groupBy("bucket").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    split = stored(placed.join(main.filter("parts > 1"), "bucket"), "split-buckets")
+    outside = split.filter("component <> main").select("bucket", "class", "n_shingles", "component")
+    others = split.selectExpr("bucket", "class AS other", "n_shingles AS other_n", "component AS other_component")
+    pairs = outside.join(others, "bucket").filter(F.col("component") != F.col("other_component"))
+    return _distinct_pairs(pairs.filter(_similar_size(percent)))
 
 
-def _links(docs: DataFrame, text: str, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Candidate pairs whose full shingle sets are similar enough."""
-    pairs = stored(_candidates(classes), "pairs")
+def _links(docs: DataFrame, text: str, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The stored pairs whose full shingle sets are similar enough."""
     wanted = pairs.selectExpr("a AS class").unionAll(pairs.selectExpr("b AS class")).distinct()
     wanted = stored(classes.join(wanted, "class", "left_semi").select("class", "n_shingles", "text_key"), "wanted")
     texts = docs.select(F.md5(F.col(text)).alias("text_key"), F.col(text).alias("text"))
@@ -189,7 +217,14 @@ def near_duplicate_groups(
         .withColumn("class", F.monotonically_increasing_id())
     )
     classes = stored(classes, "classes")
-    labels = connected_components(_links(docs, text, classes, size, percent))
+    live = stored(_buckets(classes), "buckets")
+    pairs = stored(_candidates(live, percent), "pairs")
+    links = stored(_links(docs, text, classes, pairs, size, percent), "links")
+    labels = connected_components(links)
+    rest = stored(_across_components(live, labels, percent).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+    more = stored(_links(docs, text, classes, rest, size, percent), "links-across")
+    if not more.isEmpty():
+        labels = connected_components(links.unionAll(more))
     found = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
         *identity, "least_id", F.coalesce("component", "class").alias("component")
     )

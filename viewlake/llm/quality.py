@@ -68,27 +68,47 @@ def votes(texts: pa.Array) -> np.ndarray:
     ]).astype(np.int8)
 
 
+def _fit_kinds(votes: np.ndarray, weight: np.ndarray, shares: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
+    """Share of each kind of document per vote pattern, and the mean log-likelihood of a document."""
+    shares = shares / shares.sum(1, keepdims=True)
+    fit = 0.0
+    for _ in range(rounds):
+        held = shares * weight[:, None]
+        chance = np.einsum("vpr,pk->kvr", votes, held) + 1e-5
+        chance /= chance.sum(1, keepdims=True)
+        logs = np.einsum("vpr,kvr->pk", votes, np.log(chance)) + np.log(held.sum(0) + 1e-9)
+        top = logs.max(1, keepdims=True)
+        shares = np.exp(logs - top)
+        total = shares.sum(1, keepdims=True)
+        fit = float(weight @ (top + np.log(total))[:, 0])
+        shares /= total
+    return shares, fit
+
+
 def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of good for each vote pattern, by expectation-maximisation.
 
-    A document is good or has one of as many kinds of faults as there are
-    rules, and every rule has its own chance of voting good, bad or nothing on
-    each kind.  At the start each bad vote points to the kind of its rule, so
-    rules that look for different faults don't outvote each other.
+    Every rule has its own chance of voting good, bad or nothing on each kind
+    of document.  Two models are fitted: one knows good and bad documents, the
+    other good ones and as many kinds of faults as there are rules, where each
+    bad vote first points to the kind of its rule, so that rules that look for
+    different faults don't outvote each other.  The Bayesian information
+    criterion decides whether the votes call for the larger one.
     """
-    weight = counts / max(counts.sum(), 1)
+    documents = max(counts.sum(), 1)
     bad = patterns < 0
-    shares = np.column_stack([np.where(bad.any(1), 0.2, 0.9), bad + 0.01]).astype(float)
-    shares /= shares.sum(1, keepdims=True)
+    good = np.where(bad.any(1), 0.2, 0.9)
+    majority = np.where(patterns.sum(1) > 0, 0.9, 0.1)
     votes = np.stack([patterns == v for v in (-1, 0, 1)])
-    for _ in range(rounds):
-        held = shares * weight[:, None]
-        chance = np.einsum("vpr,pk->kvr", votes, held) + 1e-5
-        chance /= chance.sum(1, keepdims=True)
-        logs = np.einsum("vpr,kvr->pk", votes, np.log(chance)) + np.log(held.sum(0) + 1e-9)
-        shares = np.exp(logs - logs.max(1, keepdims=True))
-        shares /= shares.sum(1, keepdims=True)
-    return shares[:, 0]
+    best, least = np.zeros(len(patterns)), np.inf
+    for start in (np.column_stack([majority, 1 - majority]), np.column_stack([good, bad + 0.01])):
+        shares, fit = _fit_kinds(votes, counts / documents, start, rounds)
+        kinds = start.shape[1]
+        free = kinds - 1 + 2 * kinds * patterns.shape[1]
+        cost = free * np.log(documents) - 2 * documents * fit
+        if cost < least:
+            best, least = shares[:, 0], cost
+    return best
 
 
 def _traits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
