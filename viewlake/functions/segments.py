@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Segment labels, in the order the rules are tried.
 SEGMENTS = ["Champions", "Loyal", "New User", "Potential", "At Risk", "Lost", "Casual"]
 CHURN_SEGMENTS = ["At Risk", "Lost"]
+# Recency in days from which another rule can apply; in between, a segment stays as it is.
+RECENCY_STEPS = [0, 4, 8, 14, 15, 31]
 
 
 def recency_days(last_seen: Column, as_of: dt.date | str) -> Column:

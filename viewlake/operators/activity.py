@@ -265,3 +265,45 @@ def weekly_cohort_retention(history: DataFrame, first: dt.date, last: dt.date) -
         "cohort_size",
         (F.col("active") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def peak_concurrent_viewings(events: DataFrame) -> DataFrame:
+    """Per event date and region: the most viewings in progress at one instant, and when first.
+
+    A viewing lasts from its event time up to, not including, its end.  Starts
+    and ends are summed per instant, then per hour; the running total of the
+    hours is short, and each hour's instants are ordered on their own, so a
+    large region is not sorted in one task.
+    """
+    start = F.unix_micros("event_time")
+    end = start + F.col("total_duration_sec").cast("long") * 1_000_000
+    midnight = F.unix_micros(F.date_trunc("day", "event_time"))
+    points = [(start, 1, 1), (end, -1, 0), (midnight, 0, 0)]
+    steps = F.array(*[F.struct(at.alias("at"), F.lit(d).alias("change"), F.lit(s).alias("starts")) for at, d, s in points])
+    instants = (
+        events.filter(F.col("event_time").isNotNull())
+        .select("region", F.explode(steps).alias("p"))
+        .groupBy("region", F.floor(F.col("p.at") / 3_600_000_000).alias("hour"), F.col("p.at").alias("at"))
+        .agg(F.sum("p.change").alias("change"), F.sum("p.starts").alias("starts"))
+    )
+    earlier = Window.partitionBy("region").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("region", "hour").agg(F.sum("change").alias("change"))
+    carried = hours.select(
+        F.col("region").alias("r"), F.col("hour").alias("h"), F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried")
+    )
+    within = Window.partitionBy("region", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.withColumn("change", F.sum("change").over(within)).join(
+        carried, F.col("region").eqNullSafe(F.col("r")) & (F.col("hour") == F.col("h"))
+    )
+    best = F.min(F.struct((-F.col("change") - F.col("carried")).alias("low"), F.col("at")))
+    return (
+        running.groupBy(F.floor(F.col("hour") / 24).cast("int").alias("number"), "region")
+        .agg(best.alias("best"), F.sum("starts").alias("starts"))
+        .filter("starts > 0")
+        .select(
+            F.date_from_unix_date("number").alias("day"),
+            "region",
+            (-F.col("best.low")).alias("peak"),
+            F.timestamp_micros("best.at").alias("peak_at"),
+        )
+    )

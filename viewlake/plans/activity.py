@@ -103,6 +103,10 @@ def sampled_region_watch_time(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sampled_watch_time(inputs.landed(spark, folder))
 
 
+def peak_concurrent_viewings(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.peak_concurrent_viewings(inputs.landed(spark, folder))
+
+
 # DuckDB statements of the same results.
 DAILY_WATCH_TIME_SQL = (
     "WITH"
@@ -161,3 +165,16 @@ per AS (
   FROM dedup WHERE mac IS NOT NULL GROUP BY contract, mac)
 SELECT *, watch_seconds / sum(watch_seconds) OVER (PARTITION BY contract) AS share_of_contract FROM per"""
 )
+PEAK_CONCURRENT_VIEWINGS_SQL = (
+    "WITH"
+    + inputs.DEDUP_SQL
+    + """,
+viewings AS (SELECT region, event_time AS s, event_time + to_seconds(total_duration_sec) AS e FROM dedup WHERE event_time IS NOT NULL),
+points AS (SELECT region, s AS moment, 1 AS change FROM viewings UNION ALL SELECT region, e, -1 FROM viewings
+           UNION ALL SELECT DISTINCT region, date_trunc('day', s), 0 FROM viewings),
+running AS (SELECT region, moment, sum(change) OVER (PARTITION BY region ORDER BY moment) AS n FROM points),
+best AS (SELECT region, CAST(moment AS DATE) AS day, moment, n, row_number() OVER (PARTITION BY region, CAST(moment AS DATE) ORDER BY n DESC, moment) AS rn
+         FROM running)
+SELECT day, region, CAST(n AS BIGINT) AS peak, CAST(moment AS TIMESTAMP) AS peak_at FROM best b
+WHERE rn = 1 AND EXISTS (SELECT 1 FROM viewings v WHERE v.region IS NOT DISTINCT FROM b.region AND CAST(v.s AS DATE) = b.day)"""
+)

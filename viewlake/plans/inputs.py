@@ -97,6 +97,28 @@ history AS (
   SELECT * FROM dedup
 )"""
 
+# Stored events without their copies, and the landed events that are not stored yet.
+ALL_EVENTS_SQL = DEDUP_SQL + r""",
+repaired AS (
+  SELECT event_id, contract, mac, total_duration_sec, app_name, region,
+         CAST(event_time AS TIMESTAMP) AS event_time, date_partition
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id
+      ORDER BY ingested_at, contract, mac NULLS LAST, region NULLS LAST, app_name NULLS LAST,
+               total_duration_sec, event_time NULLS LAST) AS rn
+    FROM silver_history WHERE event_id IS NOT NULL)
+  WHERE rn = 1
+  UNION ALL
+  SELECT event_id, contract, mac, total_duration_sec, app_name, region, CAST(event_time AS TIMESTAMP), date_partition
+  FROM (SELECT DISTINCT * FROM silver_history WHERE event_id IS NULL)
+),
+all_events AS (
+  SELECT * FROM repaired
+  UNION ALL
+  SELECT * FROM dedup d WHERE NOT EXISTS (SELECT 1 FROM repaired r WHERE r.event_id IS NOT DISTINCT FROM d.event_id)
+)"""
+
 
 def rfm_sql(source: str, as_of: str) -> str:
     """DuckDB text of the gold snapshot over the relation ``source``."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewlake import schemas
 from viewlake.functions.clock import as_text, parse_iso, ts
 from viewlake.operators import cleaning, profile
-from viewlake.sources import marks, silver
+from viewlake.sources import bronze, marks, silver
 from viewlake.session import materialize
 
 log = logging.getLogger(__name__)
@@ -146,6 +146,21 @@ def update_silver(
     return n
 
 
+def load_landing_days(
+    spark: SparkSession, envelopes: DataFrame, silver_path: str, first: dt.date, last: dt.date, ingested_at: dt.datetime
+) -> int:
+    """Backfill silver from the landing days ``first`` to ``last``; returns rows appended.
+
+    Every valid event of those days counts, whatever its event time; ids that
+    are stored already are left out, so a repeated load adds nothing.  Marks
+    stay as they are.
+    """
+    landed = cleaning.landed_between(envelopes, first, last)
+    n, _ = append_increment(spark, cleaning.dedup_events(cleaning.clean_events(landed)), silver_path, ingested_at)
+    log.info("silver backfill %s..%s: %d rows appended", first, last, n)
+    return n
+
+
 def rebuild_partitions(
     spark: SparkSession, silver_path: str, late_rows: DataFrame, ingested_at: dt.datetime
 ) -> list[dt.date]:
@@ -225,3 +240,32 @@ def refresh_gold(
     if newest is not None:
         marks.save_mark(spark, marks_path, GOLD_JOB, newest, saved_at)
     return True
+
+
+# ---------------------------------------------------------------- both
+
+
+def refresh_storage(
+    spark: SparkSession, root: str, mode: str, now: dt.datetime, ingested_at: dt.datetime, days: int = 7
+) -> None:
+    """Take the day folders under ``{root}/landing`` to ``silver`` and on to ``gold``.
+
+    ``full`` replaces silver with the last ``days`` landing days and gold with
+    their snapshot; marks stay as they are.  ``incremental`` appends what
+    landed since the saved mark, replaces gold with a snapshot of all of
+    silver, and saves each mark after its write.  Gold is only built once
+    silver is written, and missing day folders are skipped.
+    """
+    landing, silver_path, gold_path, marks_path = (f"{root}/{part}" for part in ("landing", "silver", "gold", "job_marks"))
+    today = now.date()
+    if mode == "full":
+        envelopes = bronze.read_landed_days(spark, landing, today - dt.timedelta(days=days - 1), today)
+        rebuild_silver(envelopes, silver_path, today, ingested_at, days)
+        rebuild_gold(spark, silver_path, gold_path, today, days)
+    elif mode == "incremental":
+        point = resume_point(marks.load_mark(spark, marks_path, SILVER_JOB), now)
+        envelopes = bronze.read_landed_days(spark, landing, point.first_day, point.last_day)
+        update_silver(spark, envelopes, silver_path, marks_path, now, ingested_at)
+        refresh_gold(spark, silver_path, gold_path, marks_path, today, ingested_at, force=True)
+    else:
+        raise ValueError(f"mode is 'full' or 'incremental', not {mode!r}")

@@ -31,14 +31,24 @@ def silver_history_repaired(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.repair_silver(inputs.silver(spark, folder), SILVER_COLUMNS)
 
 
-def all_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot over repaired stored history plus landed events not yet stored."""
+def all_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired stored history plus the landed events whose id is not stored yet.
+
+    NULL is one id.  A single lookup tells whether it is stored, so rows
+    without an id never meet in a join.
+    """
     stored = silver_history_repaired(spark, folder).select(*cleaning.EVENT_COLUMNS)
-    stored_ids = stored.select("event_id")
     fresh = inputs.landed(spark, folder)
-    # Null-safe anti-join: a NULL id matches a stored NULL id.
-    unseen = fresh.join(stored_ids, fresh["event_id"].eqNullSafe(stored_ids["event_id"]), "left_anti")
-    return profile.rfm(stored.unionByName(unseen), COMBINED_AS_OF)
+    ids = inputs.silver(spark, folder).select("event_id")
+    unseen = fresh.join(ids.filter(F.col("event_id").isNotNull()), "event_id", "left_anti")
+    if not ids.filter(F.col("event_id").isNull()).isEmpty():
+        unseen = unseen.filter(F.col("event_id").isNotNull())
+    return stored.unionByName(unseen)
+
+
+def all_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot over everything known, each event once."""
+    return profile.rfm(all_events(spark, folder), COMBINED_AS_OF)
 
 
 def total_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +117,7 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB statements of the same results.
 RFM_ALL_HISTORY_SQL = inputs.rfm_sql("silver_history", "2025-03-01")
+ALL_HISTORY_SNAPSHOT_SQL = "WITH" + inputs.ALL_EVENTS_SQL + inputs.rfm_sql("all_events", "2025-03-29")
 _SNAPSHOT_CTE = "WITH snap AS (" + RFM_ALL_HISTORY_SQL + ")\n"
 TOTAL_CUSTOMERS_SQL = _SNAPSHOT_CTE + "SELECT count(DISTINCT contract) AS customers FROM snap"
 SEGMENT_DISTRIBUTION_SQL = _SNAPSHOT_CTE + "SELECT rfm_segment, count(*) AS customers FROM snap GROUP BY rfm_segment"
