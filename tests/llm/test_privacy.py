@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
 from viewlake.llm.privacy import find_personal_data, identifiers, masked, span_list
+from viewlake.llm.queries import personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -64,5 +66,14 @@ def test_disclosing_words_are_masked_with_the_identifier(spark):
             assert row.clean == row.text
 
 
+def test_report_counts_each_kind(spark, tmp_path):
+    text = "a@b.org or c@d.org, 10.0.0.1, 4111 1111 1111 1111, call +1 (555) 010-9999"
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "nothing")], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in personal_data(spark, str(tmp_path)).collect()}
+    digest = lambda t: hashlib.sha256(_expected(t).encode()).hexdigest()
+    assert got == {1: (2, 1, 1, 1, digest(text)), 2: (0, 0, 0, 0, digest("")), 3: (0, 0, 0, 0, digest(""))}
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
