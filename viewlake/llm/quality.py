@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.words import Words, distinct, mix, slices, span_hashes, text_bytes
+from viewlake.llm.words import Words, mix, slices, span_hashes, text_bytes
 
 BUCKETS = 1 << 14
 _BYTE = np.arange(256)
@@ -30,6 +30,14 @@ def _per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(total[starts])
 
 
+def _kinds(text_of: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """Number of distinct hashes of each text; text number and hash share one sorted integer."""
+    bits = np.uint64(max(texts, 1).bit_length())
+    keys = np.sort((text_of.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits))
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    return np.bincount((keys[first] >> (np.uint64(64) - bits)).astype(np.int64), minlength=texts)
+
+
 def votes(texts: pa.Array) -> np.ndarray:
     """One row per text with a vote per rule: 1 good, -1 bad, 0 none."""
     data, starts = text_bytes(texts)
@@ -38,17 +46,13 @@ def votes(texts: pa.Array) -> np.ndarray:
     words = Words(texts)
     count = np.maximum(words.counts(), 1)
     spelled = np.bincount(words.text_of(), words.end - words.start, len(texts))
-    kinds = np.zeros(len(texts))
-    if len(words):
-        pairs = np.unique(np.column_stack([words.text_of(), distinct(words.hashes())[2]]), axis=0)
-        kinds = np.bincount(pairs[:, 0], minlength=len(texts))
+    kinds = _kinds(words.text_of(), words.hashes(), len(texts))
     cuts = np.unique(np.concatenate([np.flatnonzero(data == 10) + 1, starts]))
     cuts = cuts[(cuts < len(data))]
     lines = span_hashes(data, cuts, np.append(cuts[1:], len(data))) if len(cuts) else np.zeros(0, np.uint64)
     line_of = np.searchsorted(starts, cuts, "right") - 1
-    own = np.unique(np.column_stack([line_of.astype(np.uint64), lines]), axis=0)[:, 0].astype(np.int64)
     all_lines = np.bincount(line_of, minlength=len(texts))
-    repeated = 1 - np.bincount(own, minlength=len(texts)) / np.maximum(all_lines, 1)
+    repeated = 1 - _kinds(line_of, lines, len(texts)) / np.maximum(all_lines, 1)
 
     def rule(value: np.ndarray, good: np.ndarray, bad: np.ndarray, when: np.ndarray) -> np.ndarray:
         return np.where(when, np.where(bad, -1, np.where(good, 1, 0)), 0)
