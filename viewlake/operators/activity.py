@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from viewlake.functions.keys import device_key
 from viewlake.functions.segments import recency_days
+from viewlake.operators import cleaning
 
 # Salt buckets for exact top-k per group: each bucket keeps its own top-k, so
 # no single task ranks all contracts of a large region.
@@ -53,6 +54,19 @@ def daily_watch_time(events: DataFrame) -> DataFrame:
     return out.withColumn("watch_hours", F.col("watch_seconds") / 3600)
 
 
+def events_of(clean: DataFrame, contract: str) -> DataFrame:
+    """The deduplicated events of one contract, from clean rows with repeats.
+
+    The kept copy of an id may belong to another contract, so all copies of the
+    contract's ids are compared, and no others.  Rows without an id are one
+    group and take part without a join.
+    """
+    own = F.col("contract") == F.lit(contract)
+    ids = clean.filter(own & F.col("event_id").isNotNull()).select("event_id").distinct()
+    copies = clean.join(ids, "event_id", "left_semi").unionByName(clean.filter(F.col("event_id").isNull()))
+    return cleaning.dedup_events(copies).filter(own)
+
+
 def customer_timeline(history: DataFrame, contract: str) -> DataFrame:
     """Day-by-day activity of one contract, matched exactly."""
     rows = history.filter((F.col("contract") == F.lit(contract)) & F.col("date_partition").isNotNull())

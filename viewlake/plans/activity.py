@@ -27,7 +27,10 @@ def daily_watch_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.customer_timeline(inputs.history(spark, folder, dated_only=True), TIMELINE_CONTRACT)
+    """One contract's days; only the landed ids that occur under it are deduplicated."""
+    landed = activity.events_of(inputs.clean(spark, folder), TIMELINE_CONTRACT)
+    stored = inputs.silver(spark, folder).select(*landed.columns)
+    return activity.customer_timeline(stored.unionByName(landed), TIMELINE_CONTRACT)
 
 
 def reactivated_contracts(spark: SparkSession, folder: str) -> DataFrame:
