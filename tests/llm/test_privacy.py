@@ -66,6 +66,23 @@ def test_disclosing_words_are_masked_with_the_identifier(spark):
             assert row.clean == row.text
 
 
+def test_disclosing_words_far_from_the_identifier(spark):
+    rng = random.Random(5)
+    say = lambda: " ".join(rng.choices([f"{a}{b}" for a in ("lor", "ips", "dol", "amet") for b in ("em", "um", "or", "it", "an")], k=60))
+    letters = [f"Dear Zorblatt, {say()} ZORBLATT! {say()} zed@example.org" for _ in range(4)]
+    others = [f"{say()} user{i}@example.org {say()}" for i in range(30)]
+    # Copies of one letter are no evidence, whatever identifier each of them holds besides.
+    copies = [f"Quibbleton {others[0]} ann@example.org 10.0.0.{i}" for i in range(5)]
+    docs = spark.createDataFrame([(t,) for t in [*letters, letters[0], *others, *copies, "Zorblattian lorem"]], "text string")
+    for row in find_personal_data(docs).select("text", "spans", masked(F.col("text"), F.col("spans")).alias("clean")).collect():
+        words = [(s.value, row.text[s.start : s.stop]) for s in row.spans if s.kind in ("removed", "generalised")]
+        if row.text in letters:
+            assert sorted(words) == [("dear", "Dear"), ("zorblatt", "ZORBLATT"), ("zorblatt", "Zorblatt")]
+            assert "zorblatt" not in row.clean.lower()
+        else:
+            assert not words
+
+
 def test_report_counts_each_kind(spark, tmp_path):
     text = "a@b.org or c@d.org, 10.0.0.1, 4111 1111 1111 1111, call +1 (555) 010-9999"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "nothing")], "doc_id long, text string")
