@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from viewlake.llm.near_duplicates import near_duplicate_groups
+from viewlake.llm.near_duplicates import near_duplicate_groups, one_per_group
 
 
 def _shingles(text, size):
@@ -68,3 +68,15 @@ def test_odd_rows(spark):
         (0, 0, None, True), (0, 2, 4, False), (4, 2, 4, True), (4, 2, 4, True)
     ]
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_rows_are_dropped_by_text_not_only_by_id(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=60)) for _ in range(5))
+    rows = [(1, a), (None, f"{a} more"), (None, b), (None, c), (None, c), (None, f"{c} more"), (2, d), (2, f"{a} again"), (3, e), (3, e),
+            (None, None), (None, ""), (4, None)]
+    kept = [tuple(r) for r in one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    third = [r for r in kept if r in ((None, c), (None, f"{c} more"))]
+    assert len(third) == 1
+    expected = [(1, a), (None, b), (2, d), (3, e), (None, None), (None, ""), (4, None), *third]
+    assert sorted(kept, key=repr) == sorted(expected, key=repr)

@@ -190,20 +190,11 @@ def _links(docs: DataFrame, text: str, classes: DataFrame, pairs: DataFrame, siz
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
-) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def _grouped(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with the ``text_key`` and ``component`` of each.
 
-    Documents are linked when their sets of ``size``-word shingles (ASCII case
-    ignored) have a Jaccard similarity of at least ``percent`` hundredths.
-    ``component_id`` is the smallest id a document is linked with, directly or
-    through others, and ``kept`` marks the document that carries it.
-
-    A null, empty or blank text has no shingles, stays alone and is kept.  A
-    text of fewer than ``size`` words is one shingle.  Repeated rows each
-    return a row.  Rows with a null id take part; a group without any id has a
-    null ``component_id`` and keeps all its rows.
+    ``component`` numbers the groups, also those without any id; it is null for
+    texts without words.
     """
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.md5(F.col(text)).alias("text_key"), sketch(F.col(text), size).alias("s")
@@ -229,25 +220,49 @@ def near_duplicate_groups(
         *identity, "least_id", F.coalesce("component", "class").alias("component")
     )
     least = found.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    found = found.join(least, "component").select(*identity, "component_id")
-    out = rows.drop("bands", "text_key").join(found, identity, "left")
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    found = found.join(least, "component").select(*identity, "component", "component_id")
+    out = rows.drop("bands").join(found, identity, "left")
+    component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return out.select("doc_id", "text_key", "n_shingles", "component", component_id.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
 
+def near_duplicate_groups(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents are linked when their sets of ``size``-word shingles (ASCII case
+    ignored) have a Jaccard similarity of at least ``percent`` hundredths.
+    ``component_id`` is the smallest id a document is linked with, directly or
+    through others, and ``kept`` marks the document that carries it.
+
+    A null, empty or blank text has no shingles, stays alone and is kept.  A
+    text of fewer than ``size`` words is one shingle.  Repeated rows each
+    return a row.  Rows with a null id take part; a group without any id has a
+    null ``component_id`` and keeps all its rows.
+    """
+    return _grouped(docs, doc_id, text, size, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one row left of each near-duplicate group; columns stay as they are.
 
-    The document with the smallest id stays.  Documents without words are all
-    kept.  Of repeated rows and of equal texts under one id (or without any id)
-    one row stays.
+    The document with the smallest id stays; of several texts under that id, or
+    in a group without any id, the one with the smallest MD5.  Documents
+    without words are all kept, but of repeated rows one stays.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, size, percent)
-    counted = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("kept").alias("kept"))
-    odd = stored(counted.filter("NOT kept OR rows > 1"), "dropped")
-    marked = docs.join(small_side(odd.withColumnRenamed("doc_id", "_odd"), BROADCAST_ROWS), F.col(doc_id).eqNullSafe(F.col("_odd")), "left")
-    single = marked.filter("rows IS NULL").select(*docs.columns)
-    repeated = marked.filter("kept AND rows > 1").select(*docs.columns).dropDuplicates([doc_id, text])
+    groups = _grouped(docs, doc_id, text, size, percent)
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("best")
+    first = groups.filter("component IS NOT NULL").groupBy("component").agg(best)
+    # Each row is judged by its id and text, since rows can share an id or have none.
+    rows = groups.groupBy("doc_id", "text_key", "component").agg(F.count(F.lit(1)).alias("rows")).join(first, "component", "left")
+    stays = F.col("component").isNull() | (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_key") == F.col("best.text_key")))
+    odd = rows.select(F.col("doc_id").alias("_odd"), F.col("text_key").alias("_text"), stays.alias("_stays"), F.col("rows").alias("_rows"))
+    odd = small_side(stored(odd.filter("NOT _stays OR _rows > 1"), "dropped"), BROADCAST_ROWS)
+    same = F.col(doc_id).eqNullSafe(F.col("_odd")) & F.md5(F.col(text)).eqNullSafe(F.col("_text"))
+    marked = docs.join(odd, same, "left")
+    single = marked.filter("_rows IS NULL").select(*docs.columns)
+    repeated = marked.filter("_stays AND _rows > 1").select(*docs.columns).dropDuplicates([doc_id, text])
     return single.unionAll(repeated)
