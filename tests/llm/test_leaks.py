@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from viewlake.llm.leaks import benchmark_leaks, without_leaks
+from viewlake.llm.leaks import MASKS, SPAN, benchmark_leaks, without_leaks
 
 
 def test_finds_edited_passages_only(spark):
@@ -43,3 +44,20 @@ def test_odd_tables(spark):
     assert [r.doc_id for r in without_leaks(docs, items).collect()] == [2]
     assert without_leaks(docs.limit(0), items).collect() == []
     assert without_leaks(docs, items.limit(0)).count() == 4
+
+
+def test_masks_meet_every_quote_that_counts():
+    for n in range(SPAN, 14):
+        for changes in range(n // 5 + 1):
+            for changed in combinations(range(n), changes):
+                assert any(not {at + i for i in mask} & set(changed) for at in range(n - SPAN + 1) for mask in MASKS), (n, changed)
+
+
+def test_adjacent_changes_and_short_items(spark):
+    words = [f"word{i}" for i in range(13)]
+    changed = [*words[:5], "other", "other", *words[7:]]
+    docs = [(1, " ".join(changed)), (2, "x Red green, BLUE y"), (3, "red green x blue"), (4, "changed b c d e f g"), (5, "blue"), (6, "red green")]
+    items = [(1, " ".join(words)), (2, "red green blue"), (3, "a b c d e f g")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = benchmark_leaks(frame, spark.createDataFrame(items, "item_id long, text string"), F.col("doc_id")).collect()
+    assert sorted((r.key, r.item_id, r.matching_words) for r in got) == [(1, 1, 11), (2, 2, 3), (4, 3, 6)]
