@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.llm.centroids import vector_clusters
+from viewlake.llm.divergence import source_divergence
+from viewlake.llm.inner_products import best_inner_products
 from viewlake.llm.language_model import score_texts
 from viewlake.llm.languages import fit_languages, language
 from viewlake.llm.leaks import benchmark_leaks
@@ -89,3 +92,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier."""
     return remove_repeats(table(spark, folder, "documents"), length=100)
+
+
+def clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors dealt into sixteen clusters around centroids that moved three times."""
+    return vector_clusters(table(spark, folder, "embeddings"), clusters=16, moves=3, size=64, scale=64, seed=1)
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the ten terms most typical of each."""
+    return source_divergence(table(spark, folder, "documents"), least_docs=10, ranks=10)
+
+
+def inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products, exactly, for every fiftieth vector."""
+    return best_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5, scale=256)
