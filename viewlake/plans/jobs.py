@@ -106,10 +106,12 @@ def unseen(spark: SparkSession, rows: DataFrame, silver_path: str) -> DataFrame:
 
 
 def append_increment(
-    spark: SparkSession, rows: DataFrame, silver_path: str, ingested_at: dt.datetime
+    spark: SparkSession, rows: DataFrame, silver_path: str, ingested_at: dt.datetime, job: str | None = None
 ) -> tuple[int, dt.datetime | None]:
     """Append the rows not yet stored; return how many and their greatest time.
 
+    With ``job``, that time is saved as the job's mark in the same step.
+
     The admitted rows are checkpointed once, so the id check, the summary and
     the write all read them instead of recomputing the dedup; the batch is
     checkpointed again before the append, because it was computed from the
@@ -120,8 +122,9 @@ def append_increment(
     summary = batch.agg(F.count(F.lit(1)).alias("n"), as_text(F.max("event_time")).alias("m")).first()
     if summary["n"] == 0:
         return 0, None
-    silver.append_silver(batch, silver_path)
-    return summary["n"], parse_iso(summary["m"])
+    newest = parse_iso(summary["m"])
+    silver.append_silver(batch, silver_path, {job: newest} if job and newest else None)
+    return summary["n"], newest
 
 
 def update_silver(
@@ -135,13 +138,17 @@ def update_silver(
 ) -> int:
     """Idempotent catch-up load: resume, admit, append what is new, advance the mark.
 
-    The mark is saved after the append.  A stop in between is harmless: the
-    rerun admits the same events and the id check drops every one of them.
+    The mark is saved with the rows, in one version of the table, so a stop
+    leaves both old or both new.  The marks table gets a copy for other jobs
+    and reports; it also starts a table that has no mark of its own yet.
     """
-    point = resume_point(marks.load_mark(spark, marks_path, SILVER_JOB), now, lateness)
-    n, newest = append_increment(spark, increment(envelopes, point, now, lateness), silver_path, ingested_at)
-    if n:
-        marks.save_mark(spark, marks_path, SILVER_JOB, newest, ingested_at)
+    copied = marks.load_mark(spark, marks_path, SILVER_JOB)
+    saved = silver.saved_mark(spark, silver_path, SILVER_JOB) or copied
+    point = resume_point(saved, now, lateness)
+    n, newest = append_increment(spark, increment(envelopes, point, now, lateness), silver_path, ingested_at, SILVER_JOB)
+    mark = newest or saved
+    if mark != copied:
+        marks.save_mark(spark, marks_path, SILVER_JOB, mark, ingested_at)
     log.info("silver update from %s: %d rows appended", point.cutoff, n)
     return n
 
@@ -245,6 +252,21 @@ def refresh_gold(
 # ---------------------------------------------------------------- both
 
 
+def refresh_window(
+    spark: SparkSession, envelopes: DataFrame, silver_path: str, gold_path: str, marks_path: str, now: dt.datetime,
+    ingested_at: dt.datetime, days: int = 7,
+) -> None:
+    """Keep silver to the last ``days`` days: load what is new, let old days go, renew the snapshot.
+
+    Rows that arrive late for a day outside the window leave with it.  Rows
+    without a date stay.  Each step finds its work done when it is run again.
+    """
+    update_silver(spark, envelopes, silver_path, marks_path, now, ingested_at)
+    expired = silver.expire_partitions(spark, silver_path, now.date(), days)
+    log.info("silver window of %s: %d days expired", now.date(), len(expired))
+    rebuild_gold(spark, silver_path, gold_path, now.date(), days=None)
+
+
 def refresh_storage(
     spark: SparkSession, root: str, mode: str, now: dt.datetime, ingested_at: dt.datetime, days: int = 7
 ) -> None:

@@ -103,10 +103,8 @@ def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Expire day partitions older than seven days as of the end of February."""
     run = Run(spark, "silver-retention")
     stage_stored(spark, folder, run, with_marks=False)
-    name = "silver_retained_" + run.root.rsplit("-", 1)[-1]
-    silver.register_table(spark, name, run.silver)
-    silver.expire_partitions(spark, name, RETENTION_AS_OF, days=7)
-    return spark.table(name).select(*schemas.SILVER_COLUMNS)
+    silver.expire_partitions(spark, run.silver, RETENTION_AS_OF, days=7)
+    return silver.read_silver(spark, run.silver)
 
 
 def silver_history_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +218,14 @@ def incremental_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.gold) if written else _empty_gold(spark)
 
 
+def window_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch silver up, keep its last seven days and rebuild the snapshot from them."""
+    run = Run(spark, "window-run")
+    stage_stored(spark, folder, run)
+    jobs.refresh_window(spark, tables.view_events(spark, folder), run.silver, run.gold, run.marks, CATCH_UP_NOW, run.ingested_at)
+    return spark.read.parquet(run.gold)
+
+
 def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot state built over stored history, then upserted from one catch-up run."""
     from viewlake.plans import gold_state

@@ -1,4 +1,4 @@
-"""The silver table: cleaned events stored as Parquet partitioned by event date."""
+"""The silver table: cleaned events stored as versioned Parquet files, partitioned by event date."""
 
 from __future__ import annotations
 
@@ -6,40 +6,54 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewlake import schemas
-from viewlake.session import configure, path_exists
+from viewlake.functions.clock import parse_iso
+from viewlake.session import configure
+from viewlake.sources.versions import VersionedTable
 
 PARTITION = "date_partition"
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the table with its declared schema; the date comes from folder names."""
-    configure(spark)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.SILVER)
-    return spark.read.schema(schemas.SILVER).parquet(path).select(*schemas.SILVER_COLUMNS)
+def silver_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, schemas.SILVER, PARTITION)
+
+
+def read_silver(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The table as its newest version has it, or as an earlier one had it."""
+    return silver_table(spark, path).read(version)
 
 
-def _writer(rows: DataFrame):
-    # Rebalancing on the date keeps few files per day; adaptive execution
-    # splits a heavy day over several writers instead of one task.
-    return rows.select(*schemas.SILVER_COLUMNS).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+def stream_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Rows as they are added, as a stream.
+
+    Days that are only written anew (packed, repaired) don't appear again.
+    """
+    configure(spark)
+    whole = T.StructType([*schemas.SILVER.fields, T.StructField("load", T.StringType())])
+    files = spark.readStream.schema(whole).option("maxFileAge", "36500d").option("basePath", path)
+    return files.parquet(f"{path}/load=added-*").select(*schemas.SILVER_COLUMNS)
 
 
 def overwrite_silver(rows: DataFrame, path: str) -> None:
     """Replace the whole table (every day, not only the days written)."""
-    _writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    silver_table(rows.sparkSession, path).overwrite(rows)
+
+
+def append_silver(rows: DataFrame, path: str, marks: dict[str, dt.datetime] | None = None) -> None:
+    """Add rows to their days; ``marks`` are saved in the same step."""
+    silver_table(rows.sparkSession, path).append(rows, {job: mark.isoformat() for job, mark in (marks or {}).items()})
 
 
-def append_silver(rows: DataFrame, path: str) -> None:
-    """Add files to the day partitions."""
-    _writer(rows).mode("append").parquet(path)
+def saved_mark(spark: SparkSession, path: str, job: str) -> dt.datetime | None:
+    """The mark that was saved together with the table's rows."""
+    return parse_iso(silver_table(spark, path).version().marks.get(job))
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
     """Replace only the day partitions present in ``rows``; other days stay as stored."""
-    _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    silver_table(rows.sparkSession, path).replace_days(rows)
 
 
 def read_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -47,29 +61,10 @@ def read_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date
     return read_silver(spark, path).filter(F.col(PARTITION).between(F.lit(start), F.lit(end)))
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Expose stored silver files as a partitioned catalog table over ``path``."""
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-
-def expire_partitions(spark: SparkSession, name: str, as_of: dt.date, days: int = 7) -> list[dt.date]:
-    """Drop the day partitions older than the retention window from a catalog table.
+def expire_partitions(spark: SparkSession, path: str, as_of: dt.date, days: int = 7) -> list[dt.date]:
+    """Remove the days older than the ``days`` that end with ``as_of`` from the table.
 
-    Kept partitions are not touched, and the NULL-date partition is never
-    expired.  The partition list holds one entry per stored day.
+    Kept days are not touched, and rows without a date stay, as they can't be
+    aged.  Returns the days removed.
     """
-    start = as_of - dt.timedelta(days=days - 1)
-    expired = []
-    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
-        value = row[0].split("=", 1)[1]
-        if value == "__HIVE_DEFAULT_PARTITION__":
-            continue
-        day = dt.date.fromisoformat(value)
-        if day < start:
-            expired.append(day)
-    for day in expired:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({PARTITION} = DATE'{day.isoformat()}')")
-    return expired
+    return silver_table(spark, path).expire(as_of - dt.timedelta(days=days - 1))
