@@ -75,11 +75,11 @@ def typed(envelopes: DataFrame) -> DataFrame:
 
 
 def typed_lines(parsed_lines: DataFrame) -> DataFrame:
-    """The same typed view for raw lines parsed by ``sources.bronze.parse_lines``."""
+    """The same typed view for raw lines parsed by ``sources.bronze.parse_lines`` with their payload flag."""
     extra = [
         c
         for c in parsed_lines.columns
-        if c not in ("event_id", "contract", "mac", "duration_raw", "app_name", "event_time_raw", "region", "is_corrupt")
+        if c not in ("event_id", "contract", "mac", "duration_raw", "app_name", "event_time_raw", "region", "is_corrupt", "has_payload")
     ]
     return parsed_lines.filter(~F.col("is_corrupt")).select(
         "event_id",
@@ -90,7 +90,7 @@ def typed_lines(parsed_lines: DataFrame) -> DataFrame:
         "region",
         parse_event_time(F.col("event_time_raw")).alias("event_time"),
         *extra,
-        F.lit(True).alias("has_payload"),
+        "has_payload",
         "duration_raw",
         "event_time_raw",
     )

@@ -238,3 +238,23 @@ def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     new_rows = _appended(spark, run, run.ingested_at)
     gold_state.apply(spark, state, new_rows, marks.load_mark(spark, run.marks, jobs.SILVER_JOB))
     return gold_state.snapshot(spark, state, CURRENT_AS_OF)
+
+
+# The snapshot after the sliding-window run, as a DuckDB statement.
+WINDOW_REFRESH_RUN_SQL = (
+    "WITH" + inputs.CLEAN_SQL + """,
+loaded AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id 
+                   ORDER BY landed_at, event_time NULLS LAST, total_duration_sec, bronze_file NULLS LAST,
+                            contract NULLS LAST, mac NULLS LAST, region NULLS LAST, app_name NULLS LAST) AS rn FROM clean
+                 WHERE bronze_file >= 'bronze/20250228' AND landed_at <= TIMESTAMP '2025-03-29 00:00:00'
+                   AND event_time > (SELECT CAST(mark AS TIMESTAMP) FROM job_marks WHERE job = 'bronze_to_silver') - INTERVAL 10 MINUTES
+                   AND event_time <= TIMESTAMP '2025-03-29 00:10:00') n
+  WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM silver_history s WHERE s.event_id IS NOT DISTINCT FROM n.event_id)),
+held AS (
+  SELECT contract, region, mac, total_duration_sec, CAST(event_time AS TIMESTAMP) AS event_time, date_partition FROM silver_history
+  UNION ALL
+  SELECT contract, region, mac, total_duration_sec, event_time, date_partition FROM loaded),
+kept AS (SELECT * FROM held WHERE date_partition IS NULL OR date_partition >= DATE '2025-03-23')
+""" + inputs.rfm_sql("kept", "2025-03-29")
+)

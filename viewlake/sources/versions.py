@@ -78,10 +78,10 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default of the newest."""
-        return self._rows(self.version(number).folders).select(*self.schema.names)
+        return self.rows_in(self.version(number).folders).select(*self.schema.names)
 
-    def _rows(self, folders: Iterable[Folder]) -> DataFrame:
-        """The rows of some folders, with the ``load`` each lies in."""
+    def rows_in(self, folders: Iterable[Folder]) -> DataFrame:
+        """The rows of some stored folders, with the ``load`` each lies in."""
         paths = [f"{self.path}/load={f.load}/{self.day}={f.day or NO_DAY}" for f in folders]
         whole = T.StructType([*self.schema.fields, T.StructField("load", T.StringType())])
         if not paths:
@@ -159,7 +159,7 @@ class VersionedTable:
         loose = {day for day, own in days.items() if sum(f.files for f in own) > needed[day] and not (len(own) == 1 and own[0].rewritten)}
         if loose:
             old = [f for day in loose for f in days[day]]
-            self._commit(old, self._write(self._packed(self._rows(old), {day: needed[day] for day in loose}), "rewritten"))
+            self._commit(old, self._write(self._packed(self.rows_in(old), {day: needed[day] for day in loose}), "rewritten"))
         return sorted(loose, key=lambda day: day or dt.date.min)
 
     def _packed(self, rows: DataFrame, files: dict[dt.date | None, int]) -> DataFrame:
@@ -179,11 +179,11 @@ class VersionedTable:
         hit = F.coalesce(matches, F.lit(False))
         live = self.version().folders
         # One row per folder.
-        found = self._rows(live).groupBy("load", self.day).agg(F.count_if(hit).alias("removed"), F.count_if(~hit).alias("kept")).collect()
+        found = self.rows_in(live).groupBy("load", self.day).agg(F.count_if(hit).alias("removed"), F.count_if(~hit).alias("kept")).collect()
         touched = {(r.load, r[self.day]) for r in found if r.removed}
         old = [f for f in live if (f.load, f.day) in touched]
         if old:
-            self._commit(old, self._write(self._by_day(self._rows(old).filter(~hit)), "rewritten"))
+            self._commit(old, self._write(self._by_day(self.rows_in(old).filter(~hit)), "rewritten"))
         counts: dict = {}
         for row in found:
             removed, kept = counts.get(row[self.day], (0, 0))
