@@ -20,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,28 @@ from viewlake.session import small_side, stored
 
 ANCHOR = 48
 MAP_BITS = 27
-SHARD_BYTES = 1 << 20
+WINDOW = 1 << 20
+# Tables of this size stay in the processor's cache while they are merged.
+TABLE_BYTES, SHARD_BYTES = 1 << 16, 1 << 14
 BROADCAST_ROWS = 1_000_000
 
 
 def _anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes within the texts."""
-    if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    """Positions and hashes of the anchors of all strings of ``length`` bytes within the texts.
+
+    Works on one window at a time, also within a text, so memory doesn't grow
+    with the texts.  Windows overlap by what a string needs.
+    """
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at in range(0, len(data) - length + 1, WINDOW):
+        place, found = _window_anchors(data[at : at + WINDOW + length - 1], starts - at, length)
+        places.append(place + at)
+        hashes.append(found)
+    place, first = np.unique(np.concatenate(places), return_index=True)
+    return place, np.concatenate(hashes)[first]
+
+
+def _window_anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
     runs = len(data) - ANCHOR + 1
     hashes = np.full(runs, np.uint64(ANCHOR))
@@ -54,9 +69,18 @@ def _anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
     return found, hashes[found]
 
 
+def _packed(text: np.ndarray, step: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` symbols met from each place by following ``step``, as one number; the first weighs most."""
+    out, at = np.zeros(len(text), np.int64), np.arange(len(text))
+    for _ in range(count):
+        out, at = out << 8 | text[at], step[at]
+    return out
+
+
 def _sorted_suffixes(text: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Order of all rotations of the fragments by at least 128 symbols; ``after`` leads one symbol on."""
-    rank, ahead, span = text.astype(np.int64), after, 1
+    _, rank = np.unique(_packed(text, after, 4), return_inverse=True)
+    ahead, span = after[after[after[after]]], 4
     while span < 128:
         _, rank = np.unique(rank * (int(rank.max()) + 1) + rank[ahead], return_inverse=True)
         ahead, span = ahead[ahead], span * 2
@@ -72,6 +96,8 @@ def merged_intervals(fragments: list[np.ndarray], length: int) -> tuple[np.ndarr
         if size > SHARD_BYTES or i == len(fragments) - 1:
             shards.append(shard)
             shard, size = [], 0
+    # Several bytes count as one symbol, which takes fewer passes to the same depth.
+    width = max(w for w in range(1, 8) if length % w == 0)
     before, owner, offset, source = [], [], [], []
     for number, members in enumerate(shards):
         # Symbol 255, which UTF-8 never uses, closes a fragment.
@@ -84,16 +110,22 @@ def merged_intervals(fragments: list[np.ndarray], length: int) -> tuple[np.ndarr
         after, previous = np.arange(len(text)) + 1, np.arange(len(text)) - 1
         after[~body], previous[begin] = begin, begin + sizes - 1
         order = _sorted_suffixes(text, after)
-        before.append(text[previous[order]])
+        back = np.arange(len(text))
+        for _ in range(width):
+            back = previous[back]
+        before.append(_packed(text, after, width)[back[order]])
         which = np.repeat(np.arange(len(members)), sizes)[order]
         owner.append(np.array(members)[which])
         offset.append(order - begin[which])
         source.append(np.full(len(text), number, np.uint16))
-    interleave, transforms = np.concatenate(source), np.concatenate(before)
+    interleave = np.concatenate(source)
+    _, transforms = np.unique(np.concatenate(before), return_inverse=True)
+    if transforms.max(initial=0) < 1 << 16:
+        transforms = transforms.astype(np.uint16)
     # An entry's place in the transforms: the shards one after another, each in its own sorted order.
     place = np.arange(len(interleave))
     classes = np.zeros(len(interleave), np.int32)
-    for _ in range(length):
+    for _ in range(length // width):
         symbols = transforms[place]
         order = np.argsort(symbols, kind="stable")
         symbols, classes = symbols[order], classes[order]
@@ -123,6 +155,16 @@ def _whole_anchors(batches, limit: int = 8 << 20):
         yield pa.Table.from_batches(held)
 
 
+def _small_tables(table: pa.Table):
+    """The table in pieces of about ``TABLE_BYTES``; an anchor is never split."""
+    anchors, sizes = table["anchor"].to_numpy(), pc.binary_length(table["fragment"]).to_numpy()
+    opens = np.flatnonzero(np.diff(anchors, prepend=anchors[0] - 1))
+    piece = (np.cumsum(sizes) - sizes)[opens] // TABLE_BYTES
+    cuts = opens[np.flatnonzero(np.diff(piece, prepend=-1))].tolist()
+    for first, last in zip(cuts, [*cuts[1:], len(table)], strict=True):
+        yield table.slice(first, last - first)
+
+
 def _earlier_strings(table: pa.Table, length: int) -> pa.Table:
     """Byte ranges of the fragments' documents that equal strings of earlier fragments."""
     doc_ids = table["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
@@ -165,7 +207,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
 
     def hashed(batches):
         for batch in batches:
-            for part in slices(batch.column(0), 16 << 20):
+            for part in slices(batch.column(0)):
                 _, found = _anchors(*text_bytes(part), length)
                 found, n = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
@@ -216,7 +258,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
 
     def compare(batches):
         for table in _whole_anchors(batches):
-            yield from _earlier_strings(table, length).to_batches()
+            for part in _small_tables(table):
+                yield from _earlier_strings(part, length).to_batches()
 
     several = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     differing = firsts.join(several, "anchor", "left_semi").select("anchor", "fragment", "first.*")

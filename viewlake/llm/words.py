@@ -18,7 +18,7 @@ _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive runs of rows holding about ``max_bytes`` of text each.
 
     A longer text forms a run of its own, so texts are never cut.
@@ -145,7 +145,7 @@ class TokenMemo:
     beyond ``limit`` words the memo starts anew.
     """
 
-    def __init__(self, encode, limit: int = 3_000_000):
+    def __init__(self, encode, limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
