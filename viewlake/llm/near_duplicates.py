@@ -34,6 +34,9 @@ from viewlake.session import small_side, stored
 
 RING_BITS = 20
 BANDS, ROWS = 24, 4
+# For what crowded buckets leave open: a pair at 80 % misses all of these bands about once in a million times,
+# one at 60 % in 87 of 100 cases.
+FINE_BANDS, FINE_ROWS = 480, 16
 NEIGHBOURS = 3
 ORDERED_TOGETHER = 4096
 BROADCAST_ROWS = 1_000_000
@@ -41,23 +44,24 @@ BROADCAST_ROWS = 1_000_000
 SKETCH = "struct<n_shingles: bigint, low: bigint, high: bigint, bands: array<bigint>>"
 
 
-@lru_cache(1)
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(2)
+def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and a window of turned values at each ring position."""
     rng = np.random.default_rng(7)
     scatter = rng.permutation(1 << RING_BITS).astype(np.int32)
     values = rng.permutation(1 << RING_BITS).astype(np.int32)
-    ring = np.concatenate([values, values[: BANDS * ROWS]])
-    return scatter, np.lib.stride_tricks.sliding_window_view(ring, BANDS * ROWS)
+    ring = np.concatenate([values, values[:coordinates]])
+    return scatter, np.lib.stride_tricks.sliding_window_view(ring, coordinates)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All signature coordinates of a non-empty set of shingle hashes."""
-    scatter, turned = _permutations()
+def signature(shingles: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
+    """The first signature coordinates of a non-empty set of shingle hashes."""
+    scatter, turned = _permutations(coordinates)
     places = scatter[(shingles >> np.uint64(64 - RING_BITS)).astype(np.int64)]
     out = None
-    for at in range(0, len(places), 1 << 14):
-        part = turned[places[at : at + (1 << 14)]].min(axis=0)
+    rows = (1 << 21) // coordinates
+    for at in range(0, len(places), rows):
+        part = turned[places[at : at + rows]].min(axis=0)
         out = part if out is None else np.minimum(out, part)
     return out
 
@@ -70,31 +74,35 @@ def _sets(texts: pa.Array, size: int):
             yield np.unique(shingle_hashes(hashes[first:last], size))
 
 
+def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One hash for the coordinates of each band; none for an empty set."""
+    if not len(shingles):
+        return np.zeros(0, np.int64)
+    coordinates = signature(shingles, bands * rows).astype(np.uint64).reshape(bands, rows)
+    keys = np.arange(1, bands + 1, dtype=np.uint64) + np.uint64(1000 * rows)
+    for k in range(rows):
+        keys = mix(keys ^ coordinates[:, k])
+    return keys.view(np.int64)
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*values, np.zeros(0, np.int64)]))
+
+
 def sketch(text: Column, size: int) -> Column:
     """Set size, 128-bit set identity and band hashes of a text; no bands without words."""
 
     @F.arrow_udf(SKETCH)
     def run(texts: pa.Array) -> pa.Array:
         count, ids, bands = [], [], []
-        salt = np.arange(1, BANDS + 1, dtype=np.uint64)
         for shingles in _sets(texts, size):
             count.append(len(shingles))
             ids.append((mix(shingles).sum(dtype=np.uint64), mix(shingles + np.uint64(77)).sum(dtype=np.uint64)))
-            if not len(shingles):
-                bands.append(np.zeros(0, np.int64))
-                continue
-            rows = signature(shingles).astype(np.uint64).reshape(BANDS, ROWS)
-            keys = salt
-            for k in range(ROWS):
-                keys = mix(keys ^ rows[:, k])
-            bands.append(keys.view(np.int64))
+            bands.append(band_hashes(shingles, BANDS, ROWS))
         low, high = np.array(ids, np.uint64).reshape(-1, 2).view(np.int64).T
-        lists = pa.ListArray.from_arrays(
-            np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32),
-            np.concatenate([*bands, np.zeros(0, np.int64)]),
-        )
         return pa.StructArray.from_arrays(
-            [pa.array(count, pa.int64()), pa.array(low), pa.array(high), lists], ["n_shingles", "low", "high", "bands"]
+            [pa.array(count, pa.int64()), pa.array(low), pa.array(high), _lists(bands)], ["n_shingles", "low", "high", "bands"]
         )
 
     return run(text)
@@ -105,18 +113,34 @@ def shingle_set(text: Column, size: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def run(texts: pa.Array) -> pa.Array:
-        sets = [s.view(np.int64) for s in _sets(texts, size)]
-        ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*sets, np.zeros(0, np.int64)]))
+        return _lists([s.view(np.int64) for s in _sets(texts, size)])
 
     return run(text)
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
+def fine_bands(text: Column, size: int) -> Column:
+    """Hashes of the longer bands that tell similar texts of a crowded bucket apart."""
+
+    @F.arrow_udf("array<bigint>")
+    def run(texts: pa.Array) -> pa.Array:
+        return _lists([band_hashes(s, FINE_BANDS, FINE_ROWS) for s in _sets(texts, size)])
+
+    return run(text)
+
+
+def _shared_buckets(classes: DataFrame) -> DataFrame:
     """The classes in each bucket that several share: ``bucket, class, n_shingles, size``."""
     members = classes.select("class", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return members.join(shared, "bucket")
+    return members.join(shared, "bucket").select("bucket", "class", "n_shingles", "size")
+
+
+def _texts(docs: DataFrame, text: str, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``class, n_shingles, text`` of the wanted classes."""
+    wanted = stored(classes.join(wanted.distinct(), "class", "left_semi").select("class", "n_shingles", "text_key"), "wanted")
+    texts = docs.select(F.md5(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+    texts = texts.join(small_side(wanted.select("text_key"), BROADCAST_ROWS), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return wanted.join(texts, "text_key").select("class", "n_shingles", "text")
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -151,19 +175,25 @@ def _candidates(live: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(star.unionAll(near).filter(F.col("class") != F.col("other")).filter(_similar_size(percent)))
 
 
-def _across_components(live: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Class pairs that share a bucket but no component, from buckets that were not compared completely.
-
-    A bucket's largest component isn't paired with itself: only the classes
-    outside it look for partners.
-    """
-    large = live.filter(F.col("size") > NEIGHBOURS + 1)
-    placed = large.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
+def _split_buckets(live: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with their own and the bucket's largest one."""
+    placed = live.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
         "bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")
     )
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
     main = parts.groupBy("bucket").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = stored(placed.join(main.filter("parts > 1"), "bucket"), "split-buckets")
+    return stored(placed.join(main.filter("parts > 1"), "bucket"), "split-buckets")
+
+
+def _across_components(docs: DataFrame, text: str, classes: DataFrame, live: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
+    """Class pairs that may be similar but share no component, from buckets that were not compared completely.
+
+    A bucket's largest component isn't paired with itself: only the classes
+    outside it look for partners.
+    """
+    unsettled = _split_buckets(live.filter(F.col("size") > NEIGHBOURS + 1), labels).select("class")
+    fine = _texts(docs, text, classes, unsettled).select("class", "n_shingles", fine_bands(F.col("text"), size).alias("bands"))
+    split = _split_buckets(_shared_buckets(stored(fine, "fine-bands")), labels)
     outside = split.filter("component <> main").select("bucket", "class", "n_shingles", "component")
     others = split.selectExpr("bucket", "class AS other", "n_shingles AS other_n", "component AS other_component")
     pairs = outside.join(others, "bucket").filter(F.col("component") != F.col("other_component"))
@@ -172,12 +202,9 @@ def _across_components(live: DataFrame, labels: DataFrame, percent: int) -> Data
 
 def _links(docs: DataFrame, text: str, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The stored pairs whose full shingle sets are similar enough."""
-    wanted = pairs.selectExpr("a AS class").unionAll(pairs.selectExpr("b AS class")).distinct()
-    wanted = stored(classes.join(wanted, "class", "left_semi").select("class", "n_shingles", "text_key"), "wanted")
-    texts = docs.select(F.md5(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-    texts = texts.join(small_side(wanted.select("text_key"), BROADCAST_ROWS), "text_key", "left_semi")
-    texts = texts.dropDuplicates(["text_key"]).select("text_key", shingle_set(F.col("text"), size).alias("shingles"))
-    sets = stored(wanted.join(texts, "text_key").select("class", "n_shingles", "shingles"), "sets")
+    wanted = pairs.selectExpr("a AS class").unionAll(pairs.selectExpr("b AS class"))
+    sets = _texts(docs, text, classes, wanted).select("class", "n_shingles", shingle_set(F.col("text"), size).alias("shingles"))
+    sets = stored(sets, "sets")
     left = sets.selectExpr("class AS a", "n_shingles AS n_a", "shingles AS set_a")
     right = sets.selectExpr("class AS b", "n_shingles AS n_b", "shingles AS set_b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -208,11 +235,11 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -
         .withColumn("class", F.monotonically_increasing_id())
     )
     classes = stored(classes, "classes")
-    live = stored(_buckets(classes), "buckets")
+    live = stored(_shared_buckets(classes), "buckets")
     pairs = stored(_candidates(live, percent), "pairs")
     links = stored(_links(docs, text, classes, pairs, size, percent), "links")
     labels = connected_components(links)
-    rest = stored(_across_components(live, labels, percent).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+    rest = stored(_across_components(docs, text, classes, live, labels, size, percent).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
     more = stored(_links(docs, text, classes, rest, size, percent), "links-across")
     if not more.isEmpty():
         labels = connected_components(links.unionAll(more))
