@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from viewlake.llm import repeats
 from viewlake.llm.repeats import remove_repeats
 
@@ -26,8 +28,11 @@ def _expected(rows, length):
     return out
 
 
-def test_matches_direct_search(spark, monkeypatch):
+@pytest.mark.parametrize("window, table", [(1 << 20, 1 << 16), (300, 1 << 12)])
+def test_matches_direct_search(spark, monkeypatch, window, table):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(repeats, "TABLE_BYTES", table)
+    monkeypatch.setattr(repeats, "WINDOW", window)
     rng = random.Random(6)
     say = lambda n: " ".join(rng.choice(["the", "of", "reading", "éa", "thion", "is", "and", "rest"]) for _ in range(n))
     passages = [say(rng.randrange(15, 90)) for _ in range(12)]
@@ -36,6 +41,8 @@ def test_matches_direct_search(spark, monkeypatch):
         parts = [say(rng.randrange(40)), rng.choice(passages), say(5), rng.choice(passages)[rng.randrange(30) :]]
         rows.append((i, " ".join(parts[: rng.randrange(1, 5)])))
     rows += [(500, None), (501, ""), (502, "a" * 99), (503, "a" * 100), (504, "ab" * 900), (505, "a" * 3000), (506, rows[4][1]), (507, rows[4][1])]
+    # The same anchor more than once near the start of a text, with other surroundings each time.
+    rows += [(600 + i, "xyz "[i % 3 :] * (20 + i) + passages[i] * 2) for i in range(8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
     want = _expected(rows, 100)

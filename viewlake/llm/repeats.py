@@ -249,12 +249,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     keyed = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     fragments = stored(keyed.mapInArrow(cut, schema), "fragments")
     # Of equal fragments only the earliest needs a closer look: the others' strings all occur before.
-    order = F.struct("doc_id", "text_key", "start")
-    firsts = stored(fragments.groupBy("anchor", "fragment").agg(F.min(order).alias("first")), "first-fragments")
-    key = F.xxhash64("anchor", "fragment").alias("key")
-    own = fragments.select(key, F.length("fragment").alias("size"), order.alias("own"))
-    copies = own.join(firsts.select(key, "first"), "key").filter("own > first")
-    copies = copies.select("own.doc_id", "own.text_key", "own.start", (F.col("own.start") + F.col("size")).alias("stop"))
+    # Digests stand for the fragments here, so their bytes aren't shuffled.
+    place = F.struct("doc_id", "text_key", "start", F.length("fragment").alias("size"))
+    digests = fragments.select("anchor", F.unhex(F.md5("fragment")).alias("digest"), place.alias("own"))
+    firsts = digests.groupBy("anchor", "digest").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = stored(firsts, "first-fragments")
+    repeated_ones = small_side(stored(firsts.filter("n > 1").select("anchor", "digest", "first"), "equal-fragments"), BROADCAST_ROWS)
+    copies = digests.join(repeated_ones, ["anchor", "digest"]).filter("own > first")
+    copies = copies.select("own.doc_id", "own.text_key", "own.start", (F.col("own.start") + F.col("own.size")).alias("stop"))
 
     def compare(batches):
         for table in _whole_anchors(batches):
@@ -262,8 +264,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
                 yield from _earlier_strings(part, length).to_batches()
 
     several = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    differing = firsts.join(several, "anchor", "left_semi").select("anchor", "fragment", "first.*")
-    differing = differing.repartition("anchor").sortWithinPartitions("anchor")
+    wanted = firsts.join(several, "anchor", "left_semi").select("anchor", "first.*")
+    wanted = small_side(stored(wanted, "differing-fragments"), BROADCAST_ROWS)
+    # Where it lies and its length name a fragment of an anchor; ids can be null.
+    same = (fragments["anchor"] == wanted["anchor"]) & fragments["doc_id"].eqNullSafe(wanted["doc_id"])
+    same &= (fragments["text_key"] == wanted["text_key"]) & (fragments["start"] == wanted["start"])
+    same &= F.length(fragments["fragment"]) == wanted["size"]
+    differing = fragments.join(wanted, same, "left_semi").repartition("anchor")
+    # Repeated rows of the input repeat their fragments.
+    names = ["anchor", "doc_id", "text_key", "start", F.length("fragment").alias("size")]
+    differing = differing.select(*names, "fragment").dropDuplicates(["anchor", "doc_id", "text_key", "start", "size"])
+    differing = differing.drop("size").sortWithinPartitions("anchor")
     partial = differing.mapInArrow(compare, "doc_id bigint, text_key bigint, start bigint, stop bigint")
     ranges = copies.unionAll(partial).distinct().groupBy("doc_id", "text_key")
     ranges = stored(ranges.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")), "ranges")
