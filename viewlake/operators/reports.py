@@ -91,6 +91,22 @@ def metric(gold: DataFrame, group_by: Sequence[str], metrics: Sequence[tuple[str
     return gold.groupBy(*group_by).agg(*columns)
 
 
+def dashboard_totals(gold: DataFrame) -> DataFrame:
+    """Totals per region and segment, per region, per segment and over everything, in one pass.
+
+    ``all_regions`` and ``all_segments`` mark the rows that span all of them,
+    so a subtotal can't be mistaken for the group without a region.  A customer
+    in several regions counts once in a row that spans them.
+    """
+    return gold.cube("region", "rfm_segment").agg(
+        F.grouping("region").cast("boolean").alias("all_regions"),
+        F.grouping("rfm_segment").cast("boolean").alias("all_segments"),
+        F.count(F.lit(1)).alias("snapshot_rows"),
+        F.count_distinct("contract").alias("customers"),
+        F.sum(F.col("total_duration_sec").cast("long")).alias("watch_seconds"),
+    ).select("all_regions", "region", "all_segments", "rfm_segment", "snapshot_rows", "customers", "watch_seconds")
+
+
 def serving_view(gold: DataFrame) -> DataFrame:
     """The snapshot with total seconds typed as a 64-bit integer."""
     return gold.withColumn("total_duration_sec", F.col("total_duration_sec").cast("long"))

@@ -11,6 +11,7 @@ from viewlake.operators import cleaning, profile, reports
 from viewlake.plans import inputs
 from viewlake.schemas import SILVER_COLUMNS
 from viewlake.session import scratch_path
+from viewlake.sources.published import publish, published
 
 SNAPSHOT_AS_OF = dt.date(2025, 3, 1)
 COMBINED_AS_OF = dt.date(2025, 3, 29)
@@ -88,6 +89,13 @@ def gold_serving_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {SERVING_TABLE}")
 
 
+def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the all-history snapshot as ``customer_rfm`` and read the dashboard's totals from it."""
+    root = scratch_path(spark, "published")
+    publish(reports.serving_view(all_history_snapshot(spark, folder)), root, SERVING_TABLE)
+    return reports.dashboard_totals(published(spark, root, SERVING_TABLE))
+
+
 def segment_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes by region for the seven-day snapshot of landed events."""
     from viewlake.plans.landed import rfm_trailing_7d
@@ -148,3 +156,7 @@ SEGMENT_BY_REGION_SQL = (
     + ")\nSELECT region, rfm_segment, count(*) AS customers, count(DISTINCT contract) AS contracts, "
     "CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds FROM snap GROUP BY region, rfm_segment"
 )
+DASHBOARD_PUBLISH_SQL = f"""
+SELECT grouping(region) = 1 AS all_regions, region, grouping(rfm_segment) = 1 AS all_segments, rfm_segment, count(*) AS snapshot_rows,
+       count(DISTINCT contract) AS customers, CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds
+FROM ({ALL_HISTORY_SNAPSHOT_SQL}) GROUP BY CUBE (region, rfm_segment)"""
