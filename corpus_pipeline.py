@@ -22,8 +22,13 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters whose words mostly belong to one of the corpus languages."""
+    """Documents with letters whose words mostly belong to one of the corpus languages.
+
+    A corpus without any language label gives nothing to judge by and is kept whole.
+    """
     model = fit_languages(docs)
+    if not model.languages:
+        return docs
     found = docs.withColumn("_found", language(F.col("text"), model))
     return found.filter((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)).drop("_found")
 

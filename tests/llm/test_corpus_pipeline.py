@@ -29,3 +29,8 @@ def test_every_stage_takes_an_empty_table(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_unlabelled_documents_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "a"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 2

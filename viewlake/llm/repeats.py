@@ -204,6 +204,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     """
     reach = length - ANCHOR
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    keyed = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # A text that occurs whole under a smaller id goes whole.  Nothing else depends on it: its strings all occur before.
+    long_texts = keyed.filter(F.octet_length("text") >= length).select(
+        F.unhex(F.md5("text")).alias("digest"), F.struct("doc_id", "text_key").alias("own"), F.octet_length("text").alias("stop")
+    )
+    originals = long_texts.groupBy("digest").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    originals = small_side(stored(originals.select("digest", "first"), "originals"), BROADCAST_ROWS)
+    whole = long_texts.join(originals, "digest").filter("own > first").select("own.doc_id", "own.text_key", F.lit(0).cast("bigint").alias("start"), F.col("stop").cast("bigint"))
+    whole = stored(whole.distinct(), "whole-copies")
+    gone = small_side(whole.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text")), BROADCAST_ROWS)
+    left = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_text")), "left_anti")
 
     def hashed(batches):
         for batch in batches:
@@ -212,7 +223,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
                 found, n = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
-    counts = rows.select("text").mapInArrow(hashed, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = left.select("text").mapInArrow(hashed, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
     bit = F.shiftrightunsigned("anchor", 64 - MAP_BITS)
     packed = counts.filter("n > 1").groupBy(F.shiftrightunsigned("anchor", 64 - MAP_BITS + 15).alias("part"))
     parts = packed.agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
@@ -246,8 +257,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
                 at += len(part)
 
     schema = "anchor bigint, fragment binary, doc_id bigint, text_key bigint, start bigint"
-    keyed = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    fragments = stored(keyed.mapInArrow(cut, schema), "fragments")
+    fragments = stored(left.mapInArrow(cut, schema), "fragments")
     # Of equal fragments only the earliest needs a closer look: the others' strings all occur before.
     # Digests stand for the fragments here, so their bytes aren't shuffled.
     place = F.struct("doc_id", "text_key", "start", F.length("fragment").alias("size"))
@@ -276,7 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     differing = differing.select(*names, "fragment").dropDuplicates(["anchor", "doc_id", "text_key", "start", "size"])
     differing = differing.drop("size").sortWithinPartitions("anchor")
     partial = differing.mapInArrow(compare, "doc_id bigint, text_key bigint, start bigint, stop bigint")
-    ranges = copies.unionAll(partial).distinct().groupBy("doc_id", "text_key")
+    ranges = copies.unionAll(partial).unionAll(whole).distinct().groupBy("doc_id", "text_key")
     ranges = stored(ranges.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")), "ranges")
     found = ranges.select(F.col("doc_id").alias("its_id"), F.col("text_key").alias("its_text"), "ranges")
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_text"))
