@@ -27,3 +27,9 @@ def device_key(mac: Column) -> Column:
     """Device id upper-cased with colons removed; NULL when empty."""
     key = F.upper(F.regexp_replace(mac, ":", ""))
     return F.when(key != "", key)
+
+
+def region_key(region: Column) -> Column:
+    """Region without edge spaces, tabs and no-break spaces, upper-cased; NULL when empty or unknown."""
+    key = F.upper(F.regexp_replace(region, "^[ \\t\\u00A0]+|[ \\t\\u00A0]+$", ""))
+    return F.when(~key.isin("", "UNKNOWN"), key)

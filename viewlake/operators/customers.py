@@ -107,3 +107,29 @@ def segment_history(events: DataFrame, last: dt.date) -> DataFrame:
     )
     ends = F.date_sub(F.lead("valid_from").over(by_start), 1)
     return changes.select(*keys, "valid_from", ends.alias("valid_to"), "rfm_segment", "frequency")
+
+
+def churn_feature_history(events: DataFrame, cutoffs: list[dt.date], silence: int = 14) -> DataFrame:
+    """Activity of every customer in the 28 days before each cutoff, and whether they then fell silent.
+
+    One row per cutoff and contract seen in those days.  What is dated on or
+    after a cutoff only decides ``churned``: no event in the ``silence`` days
+    that begin with it.  Events are added up per customer, day and box first, so
+    a cutoff costs a row per such group and not per event.
+    """
+    daily = events.filter(F.col("date_partition").isNotNull()).groupBy("contract", "date_partition", "mac")
+    daily = daily.agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("total_duration_sec").cast("long")).alias("seconds"))
+    dated = daily.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs])))
+    dated = dated.withColumn("ago", F.datediff("cutoff", "date_partition")).filter(F.col("ago") > -silence)
+    week, month, before = F.col("ago").between(1, 7), F.col("ago").between(1, 28), F.col("ago") > 0
+    features = dated.groupBy("cutoff", "contract").agg(
+        F.coalesce(F.sum(F.when(week, F.col("events"))), F.lit(0)).alias("events_7d"),
+        F.sum(F.when(month, F.col("events"))).alias("events_28d"),
+        F.sum(F.when(month, F.col("seconds"))).alias("seconds_28d"),
+        F.count_distinct(F.when(month, F.col("date_partition"))).alias("active_days_28d"),
+        F.count_distinct(F.when(month, F.col("mac"))).alias("devices_28d"),
+        F.min(F.when(before, F.col("ago"))).alias("days_since_last"),
+        F.max(F.when(before, F.col("ago"))).alias("days_known"),
+        (F.count_if(~before) == 0).alias("churned"),
+    )
+    return features.filter("events_28d > 0")

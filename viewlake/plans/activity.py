@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.operators import activity, devices, sketches
+from viewlake.operators import activity, devices, sharing, sketches
 from viewlake.plans import inputs
 from viewlake.sources import tables
 
@@ -110,6 +110,11 @@ def peak_concurrent_viewings(spark: SparkSession, folder: str) -> DataFrame:
     return activity.peak_concurrent_viewings(inputs.landed(spark, folder))
 
 
+def simultaneous_region_viewing(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts watched in several regions at the same time, as suspected shared accounts."""
+    return sharing.simultaneous_regions(inputs.landed(spark, folder))
+
+
 # DuckDB statements of the same results.
 DAILY_WATCH_TIME_SQL = (
     "WITH"
@@ -181,3 +186,18 @@ best AS (SELECT region, CAST(moment AS DATE) AS day, moment, n, row_number() OVE
 SELECT day, region, CAST(n AS BIGINT) AS peak, CAST(moment AS TIMESTAMP) AS peak_at FROM best b
 WHERE rn = 1 AND EXISTS (SELECT 1 FROM viewings v WHERE v.region IS NOT DISTINCT FROM b.region AND CAST(v.s AS DATE) = b.day)"""
 )
+SIMULTANEOUS_REGION_VIEWING_SQL = (
+    "WITH"
+    + inputs.DEDUP_SQL
+    + r""",
+viewings AS (
+  SELECT contract, upper(trim(region, ' ' || chr(9) || chr(160))) AS place, event_time AS s, event_time + to_seconds(total_duration_sec) AS e
+  FROM dedup WHERE event_time IS NOT NULL),
+known AS (SELECT * FROM viewings WHERE place NOT IN ('', 'UNKNOWN')),
+moments AS (SELECT contract, s AS moment FROM known UNION SELECT contract, e FROM known),
+spans AS (SELECT contract, moment, lead(moment) OVER (PARTITION BY contract ORDER BY moment) AS until FROM moments),
+counted AS (SELECT p.contract, p.moment, p.until, count(DISTINCT k.place) AS regions
+            FROM spans p JOIN known k ON k.contract = p.contract AND k.s <= p.moment AND k.e > p.moment GROUP BY ALL)
+SELECT contract, sum(epoch_us(until) - epoch_us(moment)) / 1e6 AS shared_seconds, CAST(max(regions) AS INTEGER) AS max_regions, min(moment) AS first_at
+FROM counted WHERE regions >= 2 GROUP BY contract"""
+)

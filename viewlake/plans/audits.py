@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.operators import quality
-from viewlake.plans import inputs
+from viewlake.operators.reconciliation import load_outcomes
+from viewlake.plans import inputs, jobs
 from viewlake.session import scratch_path
 from viewlake.sources import bronze, tables
 
@@ -68,3 +69,33 @@ def contract_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_day_read(spark: SparkSession, folder: str) -> DataFrame:
     """What the landing days of a window at the start of the feed hold."""
     return quality.landing_days(tables.view_events(spark, folder), as_of=dt.date(2025, 3, 3), days=7)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every landed row of each day ends up in the catch-up load of March 29."""
+    now = dt.datetime(2025, 3, 29)
+    point = jobs.resume_point(inputs.mark_of(spark, folder, jobs.SILVER_JOB), now)
+    return load_outcomes(tables.view_events(spark, folder), inputs.silver(spark, folder).select("event_id"), point.cutoff, now, jobs.LATENESS)
+
+
+# The same as a DuckDB statement.
+LOAD_RECONCILIATION_SQL = (
+    "WITH"
+    + inputs.TYPED_SQL
+    + """,
+due AS (SELECT *, landed_at <= TIMESTAMP '2025-03-29' AND bronze_file >= 'bronze/20250228' AND bronze_file < 'bronze/20250330' AS is_due,
+               (SELECT CAST(mark AS TIMESTAMP) FROM job_marks WHERE job = 'bronze_to_silver') - INTERVAL 10 MINUTE AS cutoff FROM typed),
+judged AS (
+  SELECT *, CASE WHEN NOT is_due THEN 'not_due' WHEN NOT has_payload THEN 'no_payload'
+    WHEN coalesce(length(trim(contract, ' ')), 0) = 0 THEN 'blank_contract' WHEN total_duration_sec IS NULL THEN 'bad_duration'
+    WHEN total_duration_sec <= 0 THEN 'nonpositive_duration' WHEN event_time IS NULL THEN 'bad_time' WHEN event_time <= cutoff THEN 'late'
+    WHEN event_time > TIMESTAMP '2025-03-29 00:10:00' THEN 'future'
+    WHEN EXISTS (SELECT 1 FROM silver_history s WHERE s.event_id IS NOT DISTINCT FROM due.event_id) THEN 'known' END AS verdict FROM due),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, verdict IS NULL
+    ORDER BY landed_at, event_time NULLS LAST, total_duration_sec, bronze_file NULLS LAST,
+             contract NULLS LAST, mac NULLS LAST, region NULLS LAST, app_name NULLS LAST) AS rn FROM judged)
+SELECT CAST(strptime(bronze_file[8:15], '%Y%m%d') AS DATE) AS day, coalesce(verdict, CASE WHEN rn = 1 THEN 'loaded' ELSE 'repeat' END) AS outcome,
+       count(*) AS rows, CAST(sum(coalesce(total_duration_sec, 0)) AS BIGINT) AS watch_seconds
+FROM ranked GROUP BY ALL"""
+)

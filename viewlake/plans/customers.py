@@ -11,6 +11,7 @@ from viewlake.operators import customers
 from viewlake.plans import inputs, snapshot
 
 LAST_DAY = dt.date(2025, 3, 28)
+CHURN_CUTOFFS = [dt.date(2025, 2, 10) + dt.timedelta(weeks=k) for k in range(5)]
 
 
 def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +25,11 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.segment_history(events, LAST_DAY)
 
 
+def churn_feature_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly activity features of every customer with the outcome that followed."""
+    return customers.churn_feature_history(snapshot.all_events(spark, folder), CHURN_CUTOFFS)
+
+
 # DuckDB statements of the same results.
 _SEGMENT = """CASE WHEN frequency >= 20 AND recency_days <= 3 THEN 'Champions'
               WHEN frequency >= 10 AND recency_days <= 7 THEN 'Loyal'
@@ -76,3 +82,16 @@ starts AS (SELECT * FROM marked WHERE before IS DISTINCT FROM rfm_segment)
 SELECT contract, region, d AS valid_from, CAST(lead(d) OVER (PARTITION BY contract, region ORDER BY d) - 1 AS DATE) AS valid_to,
        rfm_segment, CAST(frequency AS BIGINT) AS frequency FROM starts"""
 )
+CHURN_FEATURE_HISTORY_SQL = (
+    "WITH"
+    + inputs.ALL_EVENTS_SQL
+    + """,
+cutoffs AS (SELECT DATE '2025-02-10' + CAST(7 * k AS INTEGER) AS cutoff FROM range(5) r(k)),
+rows AS (SELECT cutoff, contract, mac, total_duration_sec AS s, date_partition AS d, cutoff - date_partition AS ago
+         FROM all_events, cutoffs WHERE date_partition IS NOT NULL)
+SELECT cutoff, contract, count(*) FILTER (ago BETWEEN 1 AND 7) AS events_7d, count(*) FILTER (ago BETWEEN 1 AND 28) AS events_28d,
+       CAST(sum(s) FILTER (ago BETWEEN 1 AND 28) AS BIGINT) AS seconds_28d, count(DISTINCT d) FILTER (ago BETWEEN 1 AND 28) AS active_days_28d,
+       count(DISTINCT mac) FILTER (ago BETWEEN 1 AND 28) AS devices_28d, CAST(min(ago) FILTER (ago > 0) AS INTEGER) AS days_since_last,
+       CAST(max(ago) FILTER (ago > 0) AS INTEGER) AS days_known, count(*) FILTER (ago BETWEEN -13 AND 0) = 0 AS churned
+FROM rows GROUP BY cutoff, contract HAVING events_28d > 0"""
+)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.operators import cleaning, profile, reports
+from viewlake.operators.changes import change_feed
 from viewlake.plans import inputs
 from viewlake.schemas import SILVER_COLUMNS
 from viewlake.session import scratch_path
-from viewlake.sources.published import publish, published
+from viewlake.sources import tables
+from viewlake.sources.published import publish, publish_pages, published
 
 SNAPSHOT_AS_OF = dt.date(2025, 3, 1)
 COMBINED_AS_OF = dt.date(2025, 3, 29)
@@ -96,6 +98,31 @@ def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_totals(published(spark, root, SERVING_TABLE))
 
 
+def customer_list_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the all-history customer list in display order and read all its pages back."""
+    root = scratch_path(spark, "pages")
+    customers = all_history_snapshot(spark, folder)
+    publish_pages(customers.select(*reports.DETAIL_COLUMNS), reports.by_frequency(customers), root, "customer_list", size=50)
+    return published(spark, root, "customer_list").select("rank", "page", *reports.DETAIL_COLUMNS)
+
+
+def snapshot_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What the seven-day snapshot of March 28 changes in that of the day before."""
+    landed = tables.view_events(spark, folder)
+
+    def edition(as_of: dt.date, last: dt.date) -> DataFrame:
+        events = cleaning.dedup_events(cleaning.clean_events(cleaning.landed_between(landed, dt.date(1970, 1, 1), last)))
+        return profile.rfm(profile.trailing_window(events, as_of), as_of)
+
+    before = edition(dt.date(2025, 3, 27), dt.date(2025, 3, 27))
+    after = edition(dt.date(2025, 3, 28), dt.date(9999, 12, 30))
+    feed = change_feed(before, after, ["contract", "region"], ignore=["recency_days"], previous=["rfm_segment"])
+    return feed.withColumnRenamed("previous_rfm_segment", "previous_segment").select(
+        "contract", "region", "change", "previous_segment", "rfm_segment", "last_seen", "first_seen", "frequency", "device_count",
+        "total_duration_sec", "active_days",
+    )
+
+
 def segment_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes by region for the seven-day snapshot of landed events."""
     from viewlake.plans.landed import rfm_trailing_7d
@@ -160,3 +187,26 @@ DASHBOARD_PUBLISH_SQL = f"""
 SELECT grouping(region) = 1 AS all_regions, region, grouping(rfm_segment) = 1 AS all_segments, rfm_segment, count(*) AS snapshot_rows,
        count(DISTINCT contract) AS customers, CAST(sum(total_duration_sec) AS BIGINT) AS watch_seconds
 FROM ({ALL_HISTORY_SNAPSHOT_SQL}) GROUP BY CUBE (region, rfm_segment)"""
+CUSTOMER_LIST_PAGES_SQL = f"""
+SELECT rank, (rank - 1) // 50 AS page, * EXCLUDE (rank) FROM (
+  SELECT row_number() OVER (ORDER BY frequency DESC, contract, region NULLS FIRST) AS rank, contract, region, rfm_segment, frequency,
+         avg_duration_min, device_count, active_days, recency_days, last_seen FROM ({ALL_HISTORY_SNAPSHOT_SQL}))"""
+_FIRST_COPY = """row_number() OVER (
+  PARTITION BY event_id ORDER BY landed_at, event_time NULLS LAST, total_duration_sec, bronze_file NULLS LAST,
+  contract NULLS LAST, mac NULLS LAST, region NULLS LAST, app_name NULLS LAST) AS rn"""
+SNAPSHOT_CHANGE_FEED_SQL = (
+    "WITH"
+    + inputs.CLEAN_SQL
+    + f""",
+early AS (SELECT * FROM (SELECT *, {_FIRST_COPY} FROM clean WHERE bronze_file < 'bronze/20250328')
+          WHERE rn = 1 AND date_partition >= DATE '2025-03-21'),
+late AS (SELECT * FROM (SELECT *, {_FIRST_COPY} FROM clean) WHERE rn = 1 AND date_partition >= DATE '2025-03-22'),
+o AS ({inputs.rfm_sql("early", "2025-03-27")}),
+n AS ({inputs.rfm_sql("late", "2025-03-28")})
+SELECT coalesce(n.contract, o.contract) AS contract, coalesce(n.region, o.region) AS region,
+       CASE WHEN o.contract IS NULL THEN 'insert' WHEN n.contract IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.rfm_segment AS previous_segment, n.rfm_segment, n.last_seen, n.first_seen, n.frequency, n.device_count, n.total_duration_sec, n.active_days
+FROM o FULL JOIN n ON o.contract = n.contract AND o.region IS NOT DISTINCT FROM n.region
+WHERE (o.last_seen, o.first_seen, o.frequency, o.device_count, o.total_duration_sec, o.active_days, o.rfm_segment)
+      IS DISTINCT FROM (n.last_seen, n.first_seen, n.frequency, n.device_count, n.total_duration_sec, n.active_days, n.rfm_segment)"""
+)
