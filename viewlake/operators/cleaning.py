@@ -140,7 +140,7 @@ def rejected_events(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_by(names: list[str]) -> Column:
+def ordered_by(names: list[str]) -> Column:
     """Struct of the named columns whose comparison sorts by them, NULLs last.
 
     Struct comparison is field by field, so a leading NULL flag puts NULLs last.
@@ -155,7 +155,7 @@ def survivor_order(first: tuple[str, ...] = ("landed_at",)) -> Column:
     file, contract, device, region and app in code-point order, NULLs last.
     """
     rest = ("event_time", "total_duration_sec", "bronze_file", "contract", "mac", "region", "app_name")
-    return _ordered_by([*first, *[n for n in rest if n not in first]])
+    return ordered_by([*first, *[n for n in rest if n not in first]])
 
 
 def keep_first(rows: DataFrame, key: str, order: Column, columns: list[str]) -> DataFrame:
@@ -202,7 +202,7 @@ def landed_between(envelopes: DataFrame, first: dt.date, last: dt.date) -> DataF
 
 def repair_order() -> Column:
     """Kept copy among stored rows of one id: first loaded, then by content."""
-    return _ordered_by(["ingested_at", "contract", "mac", "region", "app_name", "total_duration_sec", "event_time"])
+    return ordered_by(["ingested_at", "contract", "mac", "region", "app_name", "total_duration_sec", "event_time"])
 
 
 def repair_silver(silver: DataFrame, columns: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from viewlake import schemas
 from viewlake.functions.clock import as_text, parse_iso, ts
 from viewlake.operators import cleaning, profile
 from viewlake.sources import bronze, marks, silver
-from viewlake.session import materialize
+from viewlake.session import LOOKUP_VALUES, materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,12 +93,17 @@ def increment(envelopes: DataFrame, point: ResumePoint, now: dt.datetime, latene
 def unseen(spark: SparkSession, rows: DataFrame, silver_path: str) -> DataFrame:
     """Rows whose event id is not stored yet, whatever day its stored copy lies in.
 
-    A re-sent id can carry another time, so the ids of the whole table count;
-    only that column is read.  The stored ids are cut down to those of the
-    batch first.  NULL is one id: a single lookup settles it.
+    A re-sent id can carry another time, so the ids of the whole table count.
+    The few ids of a frequent small load are looked up, which skips all row
+    groups without any of them; a larger load reads the id column and cuts it
+    down to its own ids first.  NULL is one id: a single lookup settles it.
     """
     stored = silver.read_silver(spark, silver_path).select("event_id")
-    known = stored.join(rows.select("event_id"), "event_id", "left_semi").distinct()
+    ids = [r[0] for r in rows.select("event_id").dropna().distinct().limit(LOOKUP_VALUES + 1).collect()]
+    if len(ids) <= LOOKUP_VALUES:
+        known = stored.filter(F.col("event_id").isin(ids)).distinct()
+    else:
+        known = stored.join(rows.select("event_id"), "event_id", "left_semi").distinct()
     fresh = rows.join(known, "event_id", "left_anti")
     if rows.filter(F.col("event_id").isNull()).isEmpty() or stored.filter(F.col("event_id").isNull()).isEmpty():
         return fresh
@@ -168,6 +173,25 @@ def load_landing_days(
     return n
 
 
+def load_new_fields(spark: SparkSession, lines: DataFrame, silver_path: str, fields: dict[str, str], ingested_at: dt.datetime) -> int:
+    """Load raw lines along with payload fields that silver has no columns for yet; returns rows appended.
+
+    ``fields`` names the payload field of each new text column.  Every valid
+    event counts, whatever its time; of rows with one id the first line landed
+    is taken, unless the id is stored already.  History is not rewritten.
+    """
+    table = silver.silver_table(spark, silver_path)
+    table.add_columns(**dict.fromkeys(fields, "string"))
+    valid = cleaning.validate(cleaning.typed_lines(bronze.parse_lines(lines, payload=True, more=fields)))
+    first = cleaning.ordered_by(["landed_at", "bronze_file", "line_no"])
+    rows = materialize(cleaning.keep_first(valid, "event_id", first, [*cleaning.EVENT_COLUMNS, *fields]))
+    batch = materialize(unseen(spark, rows, silver_path).withColumn("ingested_at", ts(ingested_at)))
+    n = batch.count()
+    if n:
+        table.append(batch)
+    return n
+
+
 def rebuild_partitions(
     spark: SparkSession, silver_path: str, late_rows: DataFrame, ingested_at: dt.datetime
 ) -> list[dt.date]:
@@ -180,20 +204,22 @@ def rebuild_partitions(
     dates = sorted(r[0] for r in late_rows.select("date_partition").distinct().collect() if r[0] is not None)
     if not dates:
         return []
-    stored = silver.read_silver(spark, silver_path).filter(F.col("date_partition").isin(*dates))
+    stored = silver.silver_table(spark, silver_path).read(added=True).filter(F.col("date_partition").isin(*dates))
     late = late_rows.filter(F.col("date_partition").isin(*dates))
     known = stored.select("date_partition", "event_id")
     cond = (late["date_partition"] == known["date_partition"]) & late["event_id"].eqNullSafe(known["event_id"])
     fresh = stamp(late.join(known, cond, "left_anti"), ingested_at)
-    merged = materialize(stored.unionByName(fresh))
+    merged = materialize(stored.unionByName(fresh, allowMissingColumns=True))
     silver.replace_partitions(merged, silver_path)
     return dates
 
 
 def repair_table(spark: SparkSession, silver_path: str, target_path: str) -> None:
     """Write the table without the copies overlapping loads appended."""
-    repaired = cleaning.repair_silver(silver.read_silver(spark, silver_path), schemas.SILVER_COLUMNS)
-    silver.overwrite_silver(repaired, target_path)
+    source, target = silver.silver_table(spark, silver_path), silver.silver_table(spark, target_path)
+    added = source.version().added
+    target.add_columns(**added)
+    target.overwrite(cleaning.repair_silver(source.read(added=True), [*schemas.SILVER_COLUMNS, *added]))
 
 
 # ---------------------------------------------------------------- gold
@@ -267,6 +293,26 @@ def refresh_window(
     rebuild_gold(spark, silver_path, gold_path, now.date(), days=None)
 
 
+def refresh_raw_folders(
+    spark: SparkSession, landing: str, root: str, now: dt.datetime, ingested_at: dt.datetime, lateness: dt.timedelta = LATENESS
+) -> int:
+    """One recurring run over NDJSON day folders: load what is new, renew the snapshot; returns rows appended.
+
+    Reads the day folders of ``landing`` from the saved mark on, as far as they
+    exist, and files landed by ``now``.  Lines that are no envelope are kept per landing day
+    in ``{root}/quarantine``; a day that is read again replaces its own.
+    """
+    silver_path, marks_path = f"{root}/silver", f"{root}/job_marks"
+    saved = silver.saved_mark(spark, silver_path, SILVER_JOB) or marks.load_mark(spark, marks_path, SILVER_JOB)
+    point = resume_point(saved, now, lateness)
+    envelopes = bronze.read_day_range(spark, landing, point.first_day, point.last_day)
+    corrupt = envelopes.filter(F.col("_corrupt_record").isNotNull() & (F.col("landed_at") <= ts(now)))
+    silver.quarantine_table(spark, f"{root}/quarantine").replace_days(cleaning.with_landing_day(corrupt.withColumnRenamed("_corrupt_record", "line")))
+    n = update_silver(spark, envelopes, silver_path, marks_path, now, ingested_at, lateness)
+    rebuild_gold(spark, silver_path, f"{root}/gold", now.date(), days=None)
+    return n
+
+
 def refresh_storage(
     spark: SparkSession, root: str, mode: str, now: dt.datetime, ingested_at: dt.datetime, days: int = 7
 ) -> None:

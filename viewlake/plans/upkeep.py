@@ -100,7 +100,7 @@ def version_report(spark: SparkSession, path: str, job: str = jobs.SILVER_JOB) -
     table = silver.silver_table(spark, path)
     versions = [table.version(number) for number in table.versions()]
     folders = {f for version in versions for f in version.folders}
-    sums = table.rows_in(folders).groupBy("load", silver.PARTITION).agg(F.count(F.lit(1)).alias("n"), F.sum("total_duration_sec").alias("seconds"))
+    sums = table.rows_in(folders, {}).groupBy("load", silver.PARTITION).agg(F.count(F.lit(1)).alias("n"), F.sum("total_duration_sec").alias("seconds"))
     listed = [(v.number, f.load, f.day, v.marks.get(job)) for v in versions for f in v.folders]
     listed = spark.createDataFrame(listed, "version int, of_load string, of_day date, mark string")
     same = (F.col("load") == F.col("of_load")) & F.col(silver.PARTITION).eqNullSafe(F.col("of_day"))

@@ -6,7 +6,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Up to this many values of an IN filter are looked up in each stored row group's dictionary or Bloom filter.
+LOOKUP_VALUES = 500
+
 _SETTINGS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LOOKUP_VALUES),
     # Event times are zoneless UTC text; pin the zone so dates and hours are UTC.
     "spark.sql.session.timeZone": "UTC",
     # INT96 timestamps carry no usable min/max statistics; micros do.

@@ -17,7 +17,12 @@ PARTITION = "date_partition"
 
 
 def silver_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, schemas.SILVER, PARTITION)
+    return VersionedTable(spark, path, schemas.SILVER, PARTITION, key="event_id")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Landed lines that are no envelope, by landing day."""
+    return VersionedTable(spark, path, T.StructType.fromDDL("bronze_file string, landed_at timestamp, line string, day date"), "day")
 
 
 def read_silver(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:

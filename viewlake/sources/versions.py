@@ -25,7 +25,10 @@ from pyspark.sql import types as T
 
 from viewlake.session import configure, list_dirs, path_exists
 
-RECORD = "folders array<struct<load: string, day: date, files: bigint, bytes: bigint>>, marks map<string, string>"
+# A filter of about 20 bits a value, sized by what a row group holds; one in 10,000 lookups reads a row group in vain.
+BLOOM_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(16 << 20)}
+
+RECORD = "folders array<struct<load: string, day: date, files: bigint, bytes: bigint>>, marks map<string, string>, added map<string, string>"
 TARGET_BYTES = 128 << 20
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,17 +52,23 @@ class Version:
     number: int = -1
     folders: tuple[Folder, ...] = ()
     marks: dict[str, str] = field(default_factory=dict)
+    #: Columns added since the table was made, with their types.
+    added: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
     """One table at ``path``; ``day`` names the date column that its folders are split by.
 
+    The files carry a Bloom filter of the ``key`` column, so a search for a few
+    keys reads only row groups that may hold one.
+
     One writer at a time is expected; a second one that would record the same
     version fails instead of replacing it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day: str, key: str | None = None):
         self.spark, self.path, self.schema, self.day = configure(spark), path.rstrip("/"), schema, day
+        self.options = {**BLOOM_OPTIONS, f"parquet.bloom.filter.enabled#{key}": "true", f"parquet.bloom.filter.fpp#{key}": "0.0001"} if key else {}
 
     def versions(self) -> list[int]:
         """Numbers of the complete versions, oldest first."""
@@ -74,16 +83,27 @@ class VersionedTable:
             if number is None:
                 return Version()
         row = self.spark.read.schema(RECORD).parquet(f"{self.path}/_versions/{number:010d}").first()
-        return Version(number, tuple(Folder(*f) for f in row.folders), dict(row.marks))
+        return Version(number, tuple(Folder(*f) for f in row.folders), dict(row.marks), dict(row.added or {}))
+
+    def read(self, number: int | None = None, added: bool = False) -> DataFrame:
+        """The rows of a version, by default of the newest; with ``added``, also the columns added later."""
+        version = self.version(number)
+        return self.rows_in(version.folders, version.added).select(*self.schema.names, *(version.added if added else ()))
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default of the newest."""
-        return self.rows_in(self.version(number).folders).select(*self.schema.names)
+    def add_columns(self, **columns: str) -> None:
+        """Let later writes store more columns, given as ``name="type"``.
+
+        No file is touched: rows stored before have NULL there.  Readers that
+        don't ask for added columns see the table as it was.
+        """
+        if columns.items() - self.version().added.items():
+            self._commit((), (), added=columns)
 
-    def rows_in(self, folders: Iterable[Folder]) -> DataFrame:
-        """The rows of some stored folders, with the ``load`` each lies in."""
+    def rows_in(self, folders: Iterable[Folder], added: dict[str, str]) -> DataFrame:
+        """The rows of some stored folders with all columns, and the ``load`` each lies in."""
         paths = [f"{self.path}/load={f.load}/{self.day}={f.day or NO_DAY}" for f in folders]
-        whole = T.StructType([*self.schema.fields, T.StructField("load", T.StringType())])
+        more = [T.StructType.fromDDL(f"`{name}` {kind}")[0] for name, kind in added.items()]
+        whole = T.StructType([*self.schema.fields, *more, T.StructField("load", T.StringType())])
         if not paths:
             return self.spark.createDataFrame([], whole)
         return self.spark.read.schema(whole).option("basePath", self.path).parquet(*paths)
@@ -91,15 +111,16 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str) -> list[Folder]:
         load = f"{kind}-{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/load={load}"
-        rows.select(*self.schema.names).write.partitionBy(self.day).parquet(target)
+        more = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in self.version().added.items()]
+        rows.select(*self.schema.names, *more).write.options(**self.options).partitionBy(self.day).parquet(target)
         if not list_dirs(self.spark, target):
             return []
         files = self.spark.read.format("binaryFile").load(target).withColumn(self.day, F.col(self.day).cast("date"))
         sizes = files.groupBy(self.day).agg(F.count(F.lit(1)), F.sum("length")).collect()
         return [Folder(load, *row) for row in sizes]
 
-    def _commit(self, drop: Iterable[Folder], add: Iterable[Folder], marks: dict[str, str] | None = None, all_marks: bool = False) -> Version:
-        """Record the newest version with some folders exchanged, and with new marks."""
+    def _commit(self, drop: Iterable[Folder], add: Iterable[Folder], marks: dict[str, str] | None = None, all_marks: bool = False, added: dict[str, str] | None = None) -> Version:
+        """Record the newest version with some folders exchanged, and with new marks or columns."""
         last = self.version()
         gone = set(drop)
         missing = gone - set(last.folders)
@@ -109,8 +130,8 @@ class VersionedTable:
         kept = {} if all_marks else last.marks
         # A record left incomplete by a stopped run keeps its number.
         names = list_dirs(self.spark, f"{self.path}/_versions")
-        new = Version(int(names[-1]) + 1 if names else 0, tuple(folders), {**kept, **(marks or {})})
-        record = self.spark.createDataFrame([([(f.load, f.day, f.files, f.bytes) for f in new.folders], new.marks)], RECORD)
+        new = Version(int(names[-1]) + 1 if names else 0, tuple(folders), {**kept, **(marks or {})}, {**last.added, **(added or {})})
+        record = self.spark.createDataFrame([([(f.load, f.day, f.files, f.bytes) for f in new.folders], new.marks, new.added)], RECORD)
         record.coalesce(1).write.parquet(f"{self.path}/_versions/{new.number:010d}")
         return new
 
@@ -153,13 +174,14 @@ class VersionedTable:
         run packed it and nothing was added since.
         """
         days: dict = {}
-        for folder in self.version().folders:
+        live = self.version()
+        for folder in live.folders:
             days.setdefault(folder.day, []).append(folder)
         needed = {day: math.ceil(sum(f.bytes for f in own) / target_bytes) or 1 for day, own in days.items()}
         loose = {day for day, own in days.items() if sum(f.files for f in own) > needed[day] and not (len(own) == 1 and own[0].rewritten)}
         if loose:
             old = [f for day in loose for f in days[day]]
-            self._commit(old, self._write(self._packed(self.rows_in(old), {day: needed[day] for day in loose}), "rewritten"))
+            self._commit(old, self._write(self._packed(self.rows_in(old, live.added), {day: needed[day] for day in loose}), "rewritten"))
         return sorted(loose, key=lambda day: day or dt.date.min)
 
     def _packed(self, rows: DataFrame, files: dict[dt.date | None, int]) -> DataFrame:
@@ -177,13 +199,14 @@ class VersionedTable:
         ``<day column>, rows_removed, rows_kept`` for every stored day.
         """
         hit = F.coalesce(matches, F.lit(False))
-        live = self.version().folders
+        version = self.version()
+        live = version.folders
         # One row per folder.
-        found = self.rows_in(live).groupBy("load", self.day).agg(F.count_if(hit).alias("removed"), F.count_if(~hit).alias("kept")).collect()
+        found = self.rows_in(live, version.added).groupBy("load", self.day).agg(F.count_if(hit).alias("removed"), F.count_if(~hit).alias("kept")).collect()
         touched = {(r.load, r[self.day]) for r in found if r.removed}
         old = [f for f in live if (f.load, f.day) in touched]
         if old:
-            self._commit(old, self._write(self._by_day(self.rows_in(old).filter(~hit)), "rewritten"))
+            self._commit(old, self._write(self._by_day(self.rows_in(old, version.added).filter(~hit)), "rewritten"))
         counts: dict = {}
         for row in found:
             removed, kept = counts.get(row[self.day], (0, 0))
