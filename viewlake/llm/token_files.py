@@ -113,9 +113,10 @@ def write_token_file(
 ) -> None:
     """Write the token ids of all documents to a new folder ``path``, by ascending id.
 
-    A null, empty or blank text becomes the end id alone.  Repeated rows are
-    written once each, side by side; rows without an id come first.  An empty
-    table gives a file without blocks.
+    A null, empty or blank text becomes the end id alone.  Rows that share an
+    id are written once each, by ascending text; rows without an id come first.
+    An empty table gives a file without blocks.  The tokenizer has to drop white
+    space and never join words.
     """
 
     def blocks(batches):
@@ -132,7 +133,7 @@ def write_token_file(
                 at, block, before = at + len(part), block + 1, before + len(ids)
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows.mapInArrow(blocks, BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
@@ -143,6 +144,34 @@ _SCHEMA = pa.schema(
 )
 
 
+def _coded(row: dict) -> tuple[np.ndarray, EliasFano]:
+    """The ids of a stored block and where its documents end."""
+    ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["select_index"])
+    return np.frombuffer(row["ids"], f"<u{row['width']}"), ends
+
+
+def read_documents(spark: SparkSession, path: str, wanted: list[int]) -> DataFrame:
+    """The ids of a few chosen documents: ``doc_id, ids``.
+
+    Only blocks that hold one of them leave the scan, and there two lookups
+    in the coded ends find a document.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    held = blocks.filter(F.arrays_overlap("doc_ids", F.array(*[F.lit(w).cast("bigint") for w in wanted])))
+
+    def documents(batches):
+        chosen = set(wanted)
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, ends = _coded(row)
+                places = [i for i, doc_id in enumerate(row["doc_ids"]) if doc_id in chosen]
+                found = [ids[ends.select(i - 1) if i else 0 : ends.select(i)].tolist() for i in places]
+                columns = [pa.array([row["doc_ids"][i] for i in places], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
+
+    return held.mapInArrow(documents, "doc_id bigint, ids array<bigint>")
+
+
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a token file: ``doc_id, start, n_tokens, ids_crc32``.
 
@@ -158,9 +187,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], f"<u{row['width']}")
-                coded = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["select_index"])
-                ends = coded.values()
+                ids, coded = _coded(row)
+                ends = np.fromiter(map(coded.select, range(coded.count)), np.int64, coded.count)
                 starts = np.concatenate([[0], ends[:-1]])
                 sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
