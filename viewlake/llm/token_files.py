@@ -26,6 +26,8 @@ from viewlake.llm.words import TokenMemo, Words, distinct, ragged, slices
 
 BLOCK_BYTES = 4 << 20
 SAMPLE = 256
+# About 120 MB a worker: encoding a word anew costs far more than looking it up.
+MEMO_WORDS = 3_000_000
 BLOCKS = (
     "shard int, block int, doc_ids array<bigint>, n_ids bigint, ids_before bigint, width int, ids binary,"
     " low_bits int, low binary, high binary, select_index binary"
@@ -88,7 +90,7 @@ def _load(path: str) -> tuple[int, TokenMemo]:
         size = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((t for f in found for t in f), np.int32, size.sum()), size
 
-    return model.get_vocab_size(), TokenMemo(encode)
+    return model.get_vocab_size(), TokenMemo(encode, MEMO_WORDS)
 
 
 def _encoded(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
