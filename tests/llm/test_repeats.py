@@ -57,3 +57,21 @@ def test_odd_rows(spark):
     size = len(text)
     assert got == [(0, size, size // 2), (1, size, size), (1, size, size), (2, 0, 0)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_fragments_are_picked_without_shuffling_them_all(spark, monkeypatch):
+    plans = {}
+
+    def spy(df, label, *options):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, label, *options)
+
+    stored = repeats.stored
+    monkeypatch.setattr(repeats, "stored", spy)
+    monkeypatch.setattr(repeats, "BROADCAST_ROWS", 0)
+    passage = "a passage that comes back in several texts, each time with other words around it, and that is long enough to count. "
+    rows = [(i, f"{i} opens " * (i + 3) + passage + f" then {i} ends" * (i + 3)) for i in range(12)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == _expected(rows, 100)
+    # The bytes of a fragment take part in no join, which would shuffle those of all fragments.
+    assert not [line for line in plans["ranges"].splitlines() if "Join LeftSemi" in line]
