@@ -21,6 +21,8 @@ def test_duration_text(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["s"] for r in df.select("t", to_seconds(F.col("t")).alias("s")).collect()}
     assert got == cases
+    # Named once, the text is also parsed once where a filter takes the place of the column.
+    assert str(to_seconds(F.col("duration_text"))).count("duration_text") == 1
 
 
 def test_event_time_text(spark):
