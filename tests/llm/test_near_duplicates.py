@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
+
+from viewlake.llm import near_duplicates
 from viewlake.llm.near_duplicates import near_duplicate_groups, one_per_group
 
 
@@ -46,7 +50,9 @@ def test_matches_brute_force(spark):
     assert got == _expected(rows, 4)
 
 
-def test_large_families_lose_no_link(spark):
+@pytest.mark.parametrize("block_sets", [near_duplicates.BLOCK_SETS, 15])
+def test_large_families_lose_no_link(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
     # Made-up form letters: many share most of their words, but only some are close enough to be linked.
     rng = random.Random(11)
     form = [f"f{i}" for i in range(150)]
@@ -60,6 +66,16 @@ def test_large_families_lose_no_link(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == _expected(rows, 4)
 
 
+def test_a_block_gives_no_more_links_than_it_joins():
+    # Sets 0 to 39 are all alike, 40 to 79 share only half of their shingles with any other set.
+    sets = [[*range(90), 1000 + i] for i in range(40)] + [[*range(45), *range(2000 + 50 * i, 2045 + 50 * i)] for i in range(40)]
+    ids = list(range(80))
+    block = pa.table({"class": ids, "n_shingles": [len(s) for s in sets], "component": ids, "main": [79] * 80, "shingles": sets})
+    links = near_duplicates._compare_block(80)(block).to_pylist()
+    assert len(links) == 39
+    assert {k for link in links for k in link.values()} == set(range(40))
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, bands string, class string"
     rows = [(None, "a b c d e f", "x", None), (4, "a b c d e f", None, "y"), (4, "a b c d e f", None, "y"), (None, None, None, None)]

@@ -13,8 +13,9 @@ many others, drawn anew per band) and its neighbours in a random order that
 also differs per band.  Buckets of up to four classes are thereby compared
 completely, and larger groups are tied together through about ten bands, each
 with its own hub and order.  Where a bucket still holds several components
-after that, its classes are compared across them, so no proposed link is lost
-and no pair inside a found group is compared again.
+after that, its shingle sets meet in one block, or in pairs of blocks if they
+are many, and are compared there across the components.  So no proposed link is
+lost, and what is moved is sets, not pairs.
 """
 
 from __future__ import annotations
@@ -34,11 +35,10 @@ from viewlake.session import small_side, stored
 
 RING_BITS = 20
 BANDS, ROWS = 24, 4
-# For what crowded buckets leave open: a pair at 80 % misses all of these bands about once in a million times,
-# one at 60 % in 87 of 100 cases.
-FINE_BANDS, FINE_ROWS = 480, 16
 NEIGHBOURS = 3
 ORDERED_TOGETHER = 4096
+# What one part of a crowded bucket holds at most, on average; two parts are compared at a time.
+BLOCK_SETS, BLOCK_SHINGLES = 2048, 1 << 19
 BROADCAST_ROWS = 1_000_000
 
 SKETCH = "struct<n_shingles: bigint, low: bigint, high: bigint, bands: array<bigint>>"
@@ -118,16 +118,6 @@ def shingle_set(text: Column, size: int) -> Column:
     return run(text)
 
 
-def fine_bands(text: Column, size: int) -> Column:
-    """Hashes of the longer bands that tell similar texts of a crowded bucket apart."""
-
-    @F.arrow_udf("array<bigint>")
-    def run(texts: pa.Array) -> pa.Array:
-        return _lists([band_hashes(s, FINE_BANDS, FINE_ROWS) for s in _sets(texts, size)])
-
-    return run(text)
-
-
 def _shared_buckets(classes: DataFrame) -> DataFrame:
     """The classes in each bucket that several share: ``bucket, class, n_shingles, size``."""
     members = classes.select("class", "n_shingles", F.explode("bands").alias("bucket"))
@@ -185,19 +175,49 @@ def _split_buckets(live: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(placed.join(main.filter("parts > 1"), "bucket"), "split-buckets")
 
 
+def _compare_block(percent: int):
+    """For applyInArrow: links between the components of one block of shingle sets, enough to join those that belong together."""
+
+    def run(block: pa.Table) -> pa.Table:
+        classes, size, component, main = (block[c].to_numpy() for c in ("class", "n_shingles", "component", "main"))
+        _, place, holders = np.unique(block["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(classes)), size)
+        # A shingle of a single set is in no intersection.
+        shared = holders[place] > 1
+        place, owner = place[shared], owner[shared]
+        first = np.searchsorted(owner, np.arange(len(classes) + 1))
+        group, wanted, found = component.copy(), np.zeros(len(holders), bool), []
+        for k in np.flatnonzero(component != main):
+            own = place[first[k] : first[k + 1]]
+            wanted[own] = True
+            common = np.bincount(owner[wanted[place]], minlength=len(classes))
+            wanted[own] = False
+            linked = (common * 100 >= (size + size[k] - common) * percent) & (group != group[k])
+            joined, at = np.unique(group[linked], return_index=True)
+            found += [(classes[k], other) for other in classes[linked][at]]
+            group[np.isin(group, joined)] = group[k]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
 def _across_components(docs: DataFrame, text: str, classes: DataFrame, live: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
-    """Class pairs that may be similar but share no component, from buckets that were not compared completely.
+    """Links between classes that share a bucket but no component, from buckets that were not compared completely.
 
-    A bucket's largest component isn't paired with itself: only the classes
+    A bucket's largest component isn't compared with itself: only the classes
     outside it look for partners.
     """
-    unsettled = _split_buckets(live.filter(F.col("size") > NEIGHBOURS + 1), labels).select("class")
-    fine = _texts(docs, text, classes, unsettled).select("class", "n_shingles", fine_bands(F.col("text"), size).alias("bands"))
-    split = _split_buckets(_shared_buckets(stored(fine, "fine-bands")), labels)
-    outside = split.filter("component <> main").select("bucket", "class", "n_shingles", "component")
-    others = split.selectExpr("bucket", "class AS other", "n_shingles AS other_n", "component AS other_component")
-    pairs = outside.join(others, "bucket").filter(F.col("component") != F.col("other_component"))
-    return _distinct_pairs(pairs.filter(_similar_size(percent)))
+    split = _split_buckets(live.filter(F.col("size") > NEIGHBOURS + 1), labels)
+    sets = _texts(docs, text, classes, split.select("class")).select("class", shingle_set(F.col("text"), size).alias("shingles"))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    dealt = split.join(split.groupBy("bucket").agg(parts.alias("of")), "bucket").withColumn("part", F.pmod(F.xxhash64("class"), "of"))
+    # Each part meets every other one; a single part is a block of its own.
+    others = F.when(F.col("of") == 1, F.array("part")).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("of") - 1), F.col("part")))
+    blocks = dealt.withColumn("other", F.explode(others)).select(
+        "bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "class", "n_shingles", "component", "main"
+    )
+    return blocks.join(stored(sets, "block-sets"), "class").groupBy("bucket", "i", "j").applyInArrow(_compare_block(percent), "a bigint, b bigint")
 
 
 def _links(docs: DataFrame, text: str, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -239,8 +259,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -
     pairs = stored(_candidates(live, percent), "pairs")
     links = stored(_links(docs, text, classes, pairs, size, percent), "links")
     labels = connected_components(links)
-    rest = stored(_across_components(docs, text, classes, live, labels, size, percent).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    more = stored(_links(docs, text, classes, rest, size, percent), "links-across")
+    more = stored(_across_components(docs, text, classes, live, labels, size, percent), "links-across")
     if not more.isEmpty():
         labels = connected_components(links.unionAll(more))
     found = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
